@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from curvewise.grid import BUMP
 
+# Smallest n r^2 for which the closed-form duration is used (see bond_modified_duration).
+CLOSED_FORM_MIN_NR2 = 2e-3
+
 
 def coupon_periods(maturity_years: Column, payments_per_year: Column) -> Column:
     """Whole coupon periods to maturity, ``floor(T * m)``."""
@@ -57,14 +60,22 @@ def bond_convexity(face: Column, coupon_rate: Column, ytm: Column, periods: Colu
 def bond_modified_duration(
     face: Column, coupon_rate: Column, ytm: Column, periods: Column, payments_per_year: Column
 ) -> Column:
-    """Macaulay duration over ``1 + r``, from the cash flows period by period.
+    """Macaulay duration over ``1 + r``: ``sum_t (t / m) CF_t / (1 + r)^t / (P (1 + r))``.
 
-    The sum runs over each coupon date, so it is exact for any yield,
-    including yields at or near zero where closed forms lose precision.
+    Where ``n r^2`` is large enough, the sum uses the closed form
+    ``sum_t t v^t = (1 + r) (1 - (n + 1) v^n + n v^(n+1)) / r^2`` (``v = 1 / (1 + r)``),
+    whose relative error is below ``2 eps / (n r^2)``, so under 1e-12 there.
+    Elsewhere (yields at or near zero, or very few periods) it sums the cash
+    flows period by period, which is exact for any yield.
     """
     coupon = face * coupon_rate / payments_per_year
     r = ytm / payments_per_year
     price = bond_price(face, coupon_rate, ytm, periods, payments_per_year)
+    vn = F.pow(1 + r, -periods)
+    closed = (
+        coupon * (1 - (periods + 1) * vn + periods * vn / (1 + r)) / (r * r)
+        + periods * face * vn / (1 + r)
+    ) / (payments_per_year * price)
     macaulay = F.aggregate(
         F.sequence(F.lit(1), periods),
         F.lit(0.0),
@@ -73,4 +84,8 @@ def bond_modified_duration(
         * (F.when(t < periods, coupon).otherwise(coupon + face) / F.pow(1 + r, t))
         / price,
     )
-    return F.when(_no_risk(face, periods), F.lit(0.0)).otherwise(macaulay / (1 + r))
+    return (
+        F.when(_no_risk(face, periods), F.lit(0.0))
+        .when(periods * r * r >= F.lit(CLOSED_FORM_MIN_NR2), closed)
+        .otherwise(macaulay / (1 + r))
+    )

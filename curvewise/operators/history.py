@@ -30,6 +30,8 @@ from curvewise.operators.joins import join_small_side
 from curvewise.operators.shocks import exact_percentiles, approx_percentiles
 
 CELL = ("curve_id", "maturity_years", "payments_per_year")
+# Tasks per core for a fan-out stage.
+FAN_OUT_TASKS_PER_CORE = 4
 
 
 def historical_curves(base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -40,11 +42,24 @@ def historical_curves(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def fan_out_partitions(df: DataFrame) -> int:
+    """Partitions for a side that is small on disk but fans out many times.
+
+    Set explicitly, because adaptive execution would otherwise coalesce a
+    small input into a single partition before the expansion.
+    """
+    return df.sparkSession.sparkContext.defaultParallelism * FAN_OUT_TASKS_PER_CORE
+
+
 def historical_shift_pnl(priced: DataFrame, base: DataFrame, changes: DataFrame) -> DataFrame:
     """P&L per (book_id, curve_id, obs_date) of repricing under each past day's move.
 
-    See the module notes for the exact cell decomposition. ``n_positions``
-    counts the book's valid positions on the curve.
+    See the module notes for the exact cell decomposition. The (curve, date)
+    curves are the streamed side, hash-partitioned on (curve_id, obs_date), so
+    a long or heavily held curve spreads over many tasks; the cell tables are
+    broadcast behind a size check. The final sum groups by a superset of the
+    partitioning key and needs no further shuffle. ``n_positions`` counts the
+    book's valid positions on the curve.
     """
     cells = priced.groupBy("book_id", *CELL).agg(
         F.sum(F.col("notional") * F.col("coupon_rate") / F.col("payments_per_year")).alias("_c"),
@@ -55,7 +70,8 @@ def historical_shift_pnl(priced: DataFrame, base: DataFrame, changes: DataFrame)
     )
     shapes = cells.select(*CELL).distinct()
     curves = historical_curves(base.drop("as_of"), changes)
-    factors = join_small_side(shapes, curves, ["curve_id"], "inner", salt_by=list(CELL)).select(
+    curves = curves.repartition(fan_out_partitions(curves), "curve_id", "obs_date")
+    located = join_small_side(curves, shapes, ["curve_id"], "inner", salt_by=["curve_id", "obs_date"]).select(
         *CELL,
         "obs_date",
         (interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS)
@@ -63,7 +79,7 @@ def historical_shift_pnl(priced: DataFrame, base: DataFrame, changes: DataFrame)
         coupon_periods(F.col("maturity_years"), F.col("payments_per_year")).alias("_k"),
     )
     v = F.when(F.col("_k") == 0, F.lit(1.0)).otherwise(F.pow(1 + F.col("_r"), -F.col("_k")))
-    factors = factors.select(*CELL, "obs_date", "_r", "_k", v.alias("_v")).select(
+    factors = located.select(*CELL, "obs_date", "_r", "_k", v.alias("_v")).select(
         *CELL,
         "obs_date",
         F.when(F.col("_k") == 0, F.lit(0.0))
