@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from curvewise.functions import bond_dv01, coupon_periods, interpolate_rate
 from curvewise.grid import TENOR_YEARS, WIDE_COLS
 from curvewise.operators.joins import join_small_side
-from curvewise.operators.shocks import exact_percentiles, approx_percentiles
+from curvewise.operators.shocks import exact_percentiles
 
 CELL = ("curve_id", "maturity_years", "payments_per_year")
 # Tasks per core for a fan-out stage.
@@ -92,31 +92,45 @@ def historical_shift_pnl(priced: DataFrame, base: DataFrame, changes: DataFrame)
     sums = valued.groupBy("book_id", "curve_id", "obs_date").agg(
         F.sum(F.col("_c") * F.col("_a") + F.col("_n") * F.col("_v")).alias("_value")
     )
-    return sums.join(books, ["book_id", "curve_id"]).select(
+    # NULL books form their own group, so the book key is matched null-safely.
+    b = books.withColumnRenamed("book_id", "_book").withColumnRenamed("curve_id", "_curve")
+    cond = sums["book_id"].eqNullSafe(b["_book"]) & (sums["curve_id"] == b["_curve"])
+    return sums.join(b, cond).select(
         "book_id", "curve_id", "obs_date", "n_positions", (F.col("_value") - F.col("_base")).alias("total_pnl")
     )
 
 
 def historical_var(shift_pnl: DataFrame, q: float = 0.01) -> DataFrame:
-    """One-day historical VaR (minus the q-percentile of P&L) and worst day per book and curve."""
-    keys = ("book_id", "curve_id")
-    worst = shift_pnl.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_dates"),
-        F.min(F.struct("total_pnl", "obs_date")).alias("_w"),
+    """One-day historical VaR (minus the q-percentile of P&L) and worst day per book and curve.
+
+    The worst day is the smallest P&L, the earliest date on ties. NULL books
+    form their own group.
+    """
+    stats = exact_percentiles(
+        shift_pnl,
+        ("book_id", "curve_id"),
+        "total_pnl",
+        (("p", q),),
+        extra=(F.count(F.lit(1)).alias("n_dates"), F.min(F.struct("_v", "obs_date")).alias("worst")),
+        carry=("obs_date",),
     )
-    pct = exact_percentiles(shift_pnl, keys, "total_pnl", (("_p", q),))
-    return worst.join(pct, list(keys), "inner").select(
-        *keys, "n_dates", (-F.col("_p")).alias("var_99"),
-        F.col("_w.total_pnl").alias("worst_pnl"), F.col("_w.obs_date").alias("worst_date"),
+    return stats.select(
+        "book_id", "curve_id", "n_dates", (-F.col("p")).alias("var_99"),
+        F.col("worst._v").alias("worst_pnl"), F.col("worst.obs_date").alias("worst_date"),
     )
 
 
 def approx_historical_var(shift_pnl: DataFrame, q: float = 0.01, accuracy: int = 10_000) -> DataFrame:
-    """Historical VaR from a mergeable percentile sketch, for very long histories."""
-    keys = ("book_id", "curve_id")
-    counts = shift_pnl.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_dates"))
-    pct = approx_percentiles(shift_pnl, keys, "total_pnl", (("_p", q),), accuracy)
-    return counts.join(pct, list(keys)).select(*keys, "n_dates", (-F.col("_p")).alias("var_99"))
+    """Historical VaR from a mergeable percentile sketch, for very long histories.
+
+    Every result is an observed P&L whose rank is within n / ``accuracy`` of
+    q n; count and sketch come from one partial aggregation.
+    """
+    return (
+        shift_pnl.groupBy("book_id", "curve_id")
+        .agg(F.count(F.lit(1)).alias("n_dates"), F.percentile_approx("total_pnl", q, accuracy).alias("p"))
+        .select("book_id", "curve_id", "n_dates", (-F.col("p")).alias("var_99"))
+    )
 
 
 def book_dv01_history(valid: DataFrame, month_ends: DataFrame) -> DataFrame:

@@ -23,7 +23,12 @@ SUMMARY_PERCENTILES: tuple[tuple[str, float], ...] = (("p05", 0.05), ("p95", 0.9
 
 
 def exact_percentiles(
-    values: DataFrame, keys: Sequence[str], value: str, levels: Sequence[tuple[str, float]]
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Sequence[tuple[str, float]],
+    extra: Sequence[Column] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Linear-interpolation percentiles per key, exactly.
 
@@ -31,14 +36,18 @@ def exact_percentiles(
     and take x_floor(h) + (h - floor(h)) (x_(floor(h)+1) - x_floor(h)). One
     window ranks each key's values (a key's group is one curve's dates, bounded
     by the calendar); a hash aggregate then picks the two neighbours per level.
+    ``extra`` aggregates (over the columns named in ``carry``, and ``_v``)
+    are computed in the same pass, so no join back is needed and NULL keys
+    stay their own group.
     """
     ranked = values.select(
         *keys,
+        *carry,
         F.col(value).alias("_v"),
         (F.row_number().over(Window.partitionBy(*keys).orderBy(value)) - 1).alias("_r"),
         F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
     )
-    aggs: list[Column] = [F.first("_n").alias("_n")]
+    aggs: list[Column] = [F.first("_n").alias("_n"), *extra]
     for name, q in levels:
         h = (F.col("_n") - 1) * F.lit(q)
         lo = F.floor(h)
@@ -51,20 +60,26 @@ def exact_percentiles(
         frac = h - F.floor(h)
         lo, hi = F.col(f"_{name}_lo"), F.coalesce(F.col(f"_{name}_hi"), F.col(f"_{name}_lo"))
         outs.append((lo + frac * (hi - lo)).alias(name))
-    return picked.select(*keys, *outs)
+    extra_names = [c for c in picked.columns if c not in keys and not c.startswith("_")]
+    return picked.select(*keys, *extra_names, *outs)
 
 
 def shock_summary(scores: DataFrame) -> DataFrame:
     """Per curve and factor: mean, sample std, sigma sizes, percentiles, extremes."""
     keys = ("curve_id", "pc")
-    moments = scores.groupBy(*keys).agg(
-        F.avg("score").alias("mean"),
-        F.stddev_samp("score").alias("std_dev"),
-        F.min("score").alias("hist_min"),
-        F.max("score").alias("hist_max"),
+    stats = exact_percentiles(
+        scores,
+        keys,
+        "score",
+        SUMMARY_PERCENTILES,
+        extra=(
+            F.avg("_v").alias("mean"),
+            F.stddev_samp("_v").alias("std_dev"),
+            F.min("_v").alias("hist_min"),
+            F.max("_v").alias("hist_max"),
+        ),
     )
-    pct = exact_percentiles(scores, keys, "score", SUMMARY_PERCENTILES)
-    return moments.join(pct, list(keys)).select(
+    return stats.select(
         "curve_id",
         "pc",
         factor_label(F.col("pc")).alias("label"),
