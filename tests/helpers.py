@@ -31,3 +31,18 @@ def raw_quotes(spark: SparkSession, rows) -> DataFrame:
     """Raw feed rows: (curve_id, tenor, obs_date, raw_value, loaded_at)."""
     full = [(c, t, d, v, f"feed/{c}/{t}.csv", ts) for c, t, d, v, ts in rows]
     return spark.createDataFrame(full, schemas.RATE_QUOTES)
+
+
+def assert_frames_close(got: DataFrame, want: DataFrame, key, rtol: float = 1e-9, atol: float = 1e-9) -> None:
+    """Same keys, and every numeric column equal within tolerance (others exactly)."""
+    import numpy as np
+
+    g = got.toPandas().set_index(list(key)).sort_index()
+    w = want.toPandas().set_index(list(key)).sort_index()
+    assert len(g) == len(w), (len(g), len(w))
+    assert g.index.equals(w.index)
+    for col in w.columns:
+        if np.issubdtype(w[col].dtype, np.floating):
+            np.testing.assert_allclose(g[col].to_numpy(float), w[col].to_numpy(float), rtol=rtol, atol=atol, err_msg=col)
+        else:
+            assert (g[col].values == w[col].values).all(), col
