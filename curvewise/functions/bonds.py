@@ -25,12 +25,14 @@ def bond_price(face: Column, coupon_rate: Column, ytm: Column, periods: Column,
     """Discounted value of the coupons and the face.
 
     ``C (1 - (1 + r)^-n) / r + N / (1 + r)^n`` with ``C = N c / m`` and
-    ``r = y / m``; ``N`` when ``n = 0`` and ``C n + N`` when ``r = 0``.
+    ``r = y / m``; ``N`` when ``n = 0`` and ``C n + N`` when ``r = 0``. When
+    the coupon equals the yield the formula is exactly ``N`` (a par bond), and
+    ``N`` is returned as such rather than with rounding noise.
     """
     coupon = face * coupon_rate / payments_per_year
     r = ytm / payments_per_year
     return (
-        F.when(periods == 0, face)
+        F.when((periods == 0) | (coupon_rate == ytm), face)
         .when(r == 0, coupon * periods + face)
         .otherwise(coupon * (1 - F.pow(1 + r, -periods)) / r + face / F.pow(1 + r, periods))
     )

@@ -28,7 +28,7 @@ def test_golden_book(golden_priced):
         typ, mat, ytm, price, dv01, dur, conv = GOLDEN_BOOK[r.position_id]
         assert r.ytm == pytest.approx(ytm, abs=1e-12)
         assert r.coupon_rate == r.ytm
-        assert r.price == pytest.approx(price, abs=1e-6)
+        assert r.price == price
         assert r.dv01 == pytest.approx(dv01, abs=1e-6)
         assert r.modified_duration == pytest.approx(dur, abs=1e-6)
         assert r.convexity == pytest.approx(conv, abs=1e-6)
