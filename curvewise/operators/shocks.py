@@ -215,7 +215,7 @@ def shifted_curves(base: DataFrame, scenarios: DataFrame, tenor_grid: DataFrame)
         modelled.select("curve_id", F.inline(F.array(*[F.struct(F.lit(t).alias("tenor"), F.col(c).alias("yield_pct")) for t, c in zip(TENORS, WIDE_COLS)])))
         .select("curve_id", F.lit(0).alias("pc"), F.lit("base").alias("shock_type"), "tenor", "yield_pct")
     )
-    grid = F.broadcast(tenor_grid.select("tenor", "years"))
+    grid = tenor_grid.select("tenor", "years")
     return base_rows.unionByName(shocked).join(grid, "tenor").select(
         "curve_id", "pc", "shock_type", "tenor", "years", "yield_pct"
     )

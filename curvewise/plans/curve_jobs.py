@@ -130,8 +130,7 @@ def curve_knots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each base curve as an ordered array of (years, decimal rate) knots."""
     tables = InputTables(spark, data_dir)
     stages = DeskStages(spark, tables)
-    grid = F.broadcast(tables.tenor_grid())
-    long = curves.base_curve_long(stages.base).join(grid, "tenor")
+    long = curves.base_curve_long(stages.base).join(tables.tenor_grid().select("tenor", "years"), "tenor")
     return long.groupBy("curve_id").agg(
         F.first("as_of").alias("as_of"),
         F.array_sort(F.collect_list(F.struct("years", (F.col("yield_pct") / 100).alias("rate")))).alias("knots"),

@@ -71,8 +71,11 @@ def test_events_in_range_include_both_ends(spark):
          (4, "end", dt.date(2020, 12, 31)), (5, "outside", dt.date(2019, 1, 1)), (6, "b", dt.date(2021, 6, 1))],
         "event_id bigint, label string, event_date date",
     )
+    want = [("A", 1), ("A", 2), ("A", 3), ("A", 4), ("B", 6)]
     got = sorted((r.curve_id, r.event_id) for r in reports.events_in_range(clean, events).collect())
-    assert got == [("A", 1), ("A", 2), ("A", 3), ("A", 4), ("B", 6)]
+    assert got == want
+    bucketed = reports.events_in_range(clean, events, max_broadcast_rows=0)
+    assert sorted((r.curve_id, r.event_id) for r in bucketed.collect()) == want
 
 
 def test_orphan_references(spark, odd):
