@@ -26,8 +26,10 @@ def write_position_checks(checked: DataFrame, out: str) -> None:
 
 def validate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current position: can it be valued, and if not, why."""
-    stages = DeskStages.from_folder(spark, data_dir)
-    checked = stages.checked_positions
+    tables = InputTables(spark, data_dir)
+    stages = DeskStages(spark, tables)
+    current = position_source.current_positions(tables.positions())
+    checked = valuation.check_positions(current, stages.base.select("curve_id"))
     write_position_checks(checked, new_run_folder(spark, "validate_positions"))
     return checked.select("position_id", "valid", "reasons")
 
@@ -35,7 +37,7 @@ def validate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current positions with a NULL or unknown book, or an unknown curve."""
     tables = InputTables(spark, data_dir)
-    current = position_source.current_positions(tables.positions())
+    current = position_source.current_positions(tables.positions(), ("position_id", "book_id", "curve_id", "updated_at"))
     return reports.orphan_references(current, tables.books(), tables.curves())
 
 

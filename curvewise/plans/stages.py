@@ -125,7 +125,7 @@ class DeskStages:
 
     @cached_property
     def current_positions(self) -> DataFrame:
-        return position_source.current_positions(self.tables.positions())
+        return position_source.current_positions(self.tables.positions(), position_source.VALUATION_COLUMNS)
 
     @cached_property
     def checked_positions(self) -> DataFrame:

@@ -38,6 +38,11 @@ POSITIONS = _schema(
     "maturity_years double, coupon_rate double, notional double, payments_per_year int, "
     "trade_date date, updated_at timestamp"
 )
+# Valid positions as valuation stores them (no free-text label or trade date).
+VALID_POSITIONS = _schema(
+    "position_id bigint, book_id bigint, curve_id string, type string, maturity_years double, "
+    "coupon_rate double, notional double, payments_per_year int, updated_at timestamp"
+)
 BOOKS = _schema("book_id bigint, book_name string, desk string, region string, opened_on date, closed_on date")
 MARKET_EVENTS = _schema("event_id bigint, label string, event_date date")
 
