@@ -51,8 +51,8 @@ def fan_out_partitions(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism * FAN_OUT_TASKS_PER_CORE
 
 
-def historical_shift_pnl(priced: DataFrame, base: DataFrame, changes: DataFrame) -> DataFrame:
-    """P&L per (book_id, curve_id, obs_date) of repricing under each past day's move.
+def historical_shift_pnl_joined(priced: DataFrame, base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The historical-shift P&L as plain joins and aggregates (the cross-check formulation).
 
     See the module notes for the exact cell decomposition. The (curve, date)
     curves are the streamed side, hash-partitioned on (curve_id, obs_date), so
@@ -100,6 +100,141 @@ def historical_shift_pnl(priced: DataFrame, base: DataFrame, changes: DataFrame)
     )
 
 
+def _cells_and_books(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    cells = priced.groupBy("book_id", *CELL).agg(
+        F.sum(F.col("notional") * F.col("coupon_rate") / F.col("payments_per_year")).alias("_c"),
+        F.sum("notional").alias("_n"),
+    )
+    books = priced.groupBy("book_id", "curve_id").agg(
+        F.count(F.lit(1)).alias("n_positions"), F.sum("bond_price").alias("_base")
+    )
+    return cells, books
+
+
+def _with_books(sums: DataFrame, books: DataFrame) -> DataFrame:
+    # NULL books form their own group, so the book key is matched null-safely.
+    b = books.withColumnRenamed("book_id", "_book").withColumnRenamed("curve_id", "_curve")
+    cond = sums["book_id"].eqNullSafe(b["_book"]) & (sums["curve_id"] == b["_curve"])
+    return sums.join(b, cond).select(
+        "book_id", "curve_id", "obs_date", "n_positions", (F.col("_value") - F.col("_base")).alias("total_pnl")
+    )
+
+
+def _block_kernel(years: tuple[float, ...], rate_cols: tuple[str, ...]):
+    """Dense pricing of one (curve, date block, cell chunk) group with NumPy.
+
+    A closure over plain values, so Python workers need not import this
+    package. For the group's dates D and cells C it interpolates each date's
+    curve at each distinct (maturity, frequency), forms the discount factors
+    V = (1 + r)^-n and annuities A = (1 - V) / r, and sums C A + N V per book
+    and date.
+    """
+
+    def kernel(curves_pdf, cells_pdf):
+        import numpy as np
+        import pandas as pd
+
+        if curves_pdf.empty or cells_pdf.empty:
+            return pd.DataFrame(
+                {
+                    "book_id": pd.Series([], dtype="int64"),
+                    "book_is_null": pd.Series([], dtype="bool"),
+                    "curve_id": pd.Series([], dtype="object"),
+                    "obs_date": pd.Series([], dtype="object"),
+                    "_value": pd.Series([], dtype="float64"),
+                }
+            )
+        knots = np.asarray(years, dtype=np.float64)
+        rates = curves_pdf[list(rate_cols)].to_numpy(dtype=np.float64) / 100.0
+        shapes, shape_of = np.unique(
+            cells_pdf[["maturity_years", "payments_per_year"]].to_numpy(dtype=np.float64), axis=0, return_inverse=True
+        )
+        shape_of = shape_of.reshape(-1)
+        mat, freq = shapes[:, 0], shapes[:, 1]
+        y = np.stack([np.interp(mat, knots, row) for row in rates], axis=1)
+        r = y / freq[:, None]
+        n = np.floor(mat * freq)[:, None] * np.ones_like(r)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            v = np.where(n == 0, 1.0, np.power(1.0 + r, -n))
+            a = np.where(n == 0, 0.0, np.where(r == 0, n, (1.0 - v) / r))
+        book_keys = pd.MultiIndex.from_arrays([cells_pdf["book_id"].to_numpy(), cells_pdf["book_is_null"].to_numpy()])
+        codes, uniques = pd.factorize(book_keys)
+        # Per (book, shape) weights, then two dense products over the block's dates.
+        w_coupon = np.zeros((len(uniques), len(shapes)))
+        w_face = np.zeros((len(uniques), len(shapes)))
+        np.add.at(w_coupon, (codes, shape_of), cells_pdf["_c"].to_numpy(dtype=np.float64))
+        np.add.at(w_face, (codes, shape_of), cells_pdf["_n"].to_numpy(dtype=np.float64))
+        sums = w_coupon @ a + w_face @ v
+        n_books, n_dates = sums.shape
+        return pd.DataFrame(
+            {
+                "book_id": np.repeat([u[0] for u in uniques], n_dates),
+                "book_is_null": np.repeat([u[1] for u in uniques], n_dates),
+                "curve_id": curves_pdf["curve_id"].iloc[0],
+                "obs_date": np.tile(curves_pdf["obs_date"].to_numpy(), n_books),
+                "_value": sums.reshape(-1),
+            }
+        )
+
+    return kernel
+
+
+def historical_shift_pnl(
+    priced: DataFrame,
+    base: DataFrame,
+    changes: DataFrame,
+    block_days: int = 366,
+    chunk_cells: int = 10_000,
+) -> DataFrame:
+    """P&L per (book_id, curve_id, obs_date) of repricing under each past day's move.
+
+    The cell decomposition of the module notes, computed as a blocked matrix
+    product: Spark groups the shifted curves by (curve, block of ``block_days``
+    calendar days, chunk) and the cells by (curve, block, chunk), where a
+    curve's cells are hashed into chunks of at most about ``chunk_cells``, so
+    no group grows with the book however hot a curve is. A NumPy kernel prices
+    each group densely; Spark then sums the chunks of each (book, curve, date).
+    ``n_positions`` counts the book's valid positions on the curve.
+    """
+    from pyspark.sql import types as T
+
+    cells, books = _cells_and_books(priced)
+    chunks = cells.groupBy("curve_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk_cells))).cast("int").alias("_k")
+    )
+    cells = join_small_side(cells, chunks, ["curve_id"], "inner", salt_by=["book_id", *CELL]).withColumn(
+        "_chunk", F.pmod(F.xxhash64("book_id", "maturity_years", "payments_per_year"), F.col("_k")).cast("int")
+    )
+    day = F.datediff(F.col("obs_date"), F.lit("1970-01-01").cast("date"))
+    curves = historical_curves(base.drop("as_of"), changes).withColumn(
+        "_block", F.floor(day / F.lit(block_days)).cast("int")
+    )
+    blocks = changes.select("curve_id", F.floor(day / F.lit(block_days)).cast("int").alias("_block")).distinct()
+    cells = join_small_side(cells, blocks, ["curve_id"], "inner", salt_by=["book_id", *CELL]).select(
+        "curve_id", "_block", "_chunk", F.coalesce(F.col("book_id"), F.lit(0)).alias("book_id"),
+        F.col("book_id").isNull().alias("book_is_null"), "maturity_years", "payments_per_year", "_c", "_n",
+    )
+    curves = join_small_side(curves, chunks, ["curve_id"], "inner", salt_by=["curve_id", "obs_date"]).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_chunk")
+    ).select("curve_id", "_block", "_chunk", "obs_date", *WIDE_COLS)
+    out = T.StructType([
+        T.StructField("book_id", T.LongType()), T.StructField("book_is_null", T.BooleanType()),
+        T.StructField("curve_id", T.StringType()), T.StructField("obs_date", T.DateType()),
+        T.StructField("_value", T.DoubleType()),
+    ])
+    keys = ["curve_id", "_block", "_chunk"]
+    partial = curves.groupBy(*keys).cogroup(cells.groupBy(*keys)).applyInPandas(
+        _block_kernel(TENOR_YEARS, WIDE_COLS), out
+    )
+    sums = (
+        partial.select(F.when(F.col("book_is_null"), F.lit(None).cast("bigint")).otherwise(F.col("book_id")).alias("book_id"),
+                       "curve_id", "obs_date", "_value")
+        .groupBy("book_id", "curve_id", "obs_date")
+        .agg(F.sum("_value").alias("_value"))
+    )
+    return _with_books(sums, books)
+
+
 def historical_var(shift_pnl: DataFrame, q: float = 0.01) -> DataFrame:
     """One-day historical VaR (minus the q-percentile of P&L) and worst day per book and curve.
 

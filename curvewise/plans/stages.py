@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from curvewise.operators import curves, factors, history, reports, scenarios, shocks, valuation
@@ -137,7 +138,11 @@ class DeskStages:
 
     @cached_property
     def priced(self) -> DataFrame:
-        return valuation.price_positions(self.valid_positions, self.base.drop("as_of"))
+        # Several later stages read the priced book (and size checks count
+        # sides derived from it), so it is kept rather than recomputed.
+        return valuation.price_positions(self.valid_positions, self.base.drop("as_of")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     @cached_property
     def pnl(self) -> DataFrame:

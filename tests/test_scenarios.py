@@ -134,7 +134,11 @@ def test_historical_shift_pnl_matches_full_repricing(spark):
     ch_rows = [("UST", dt.date(2024, 1, 1) + dt.timedelta(days=i), *map(float, rng.normal(0, 0.05, 9))) for i in range(25)]
     ch_rows.append(("UST", dt.date(2024, 3, 1), *[-SAMPLE_CURVE_PCT[i] * 0 - 0.0 for i in range(9)]))
     changes = spark.createDataFrame(ch_rows, "curve_id string, obs_date date, " + ", ".join(f"{c} double" for c in WIDE_COLS))
-    got = history.historical_shift_pnl(book, base, changes).toPandas()
+    got = history.historical_shift_pnl(book, base, changes, block_days=9, chunk_cells=2).toPandas()
+    joined = history.historical_shift_pnl_joined(book, base, changes).toPandas()
+    check = got.merge(joined, on=["book_id", "curve_id", "obs_date"], how="outer", indicator=True)
+    assert (check._merge == "both").all()
+    np.testing.assert_allclose(check.total_pnl_x, check.total_pnl_y, rtol=1e-9, atol=1e-6)
     want = _brute_force_history(book.toPandas(), dict(zip(WIDE_COLS, SAMPLE_CURVE_PCT)), changes.toPandas())
     merged = want.merge(got, on=["book_id", "curve_id", "obs_date"], how="outer", indicator=True)
     assert (merged._merge == "both").all() and len(merged) == 26 * 3
