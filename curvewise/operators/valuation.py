@@ -164,18 +164,10 @@ def top_dv01_positions(priced: DataFrame, k: int = 10, salt_buckets: int = 64) -
     return final.where(F.col("rank_in_book") <= k).select("book_id", "rank_in_book", "position_id", "dv01")
 
 
-def key_rate_dv01(priced: DataFrame, base: DataFrame) -> DataFrame:
-    """Value change of each position when one base-curve tenor rises by one basis point.
-
-    Each position meets its base curve once and is expanded nine ways in
-    place (a narrow ``explode``); the bumped curve is re-interpolated and the
-    position revalued with its effective coupon held. A knot that does not
-    bracket the maturity leaves the yield, and so the value, bit-for-bit
-    unchanged.
-    """
+def _key_rate_changes(priced: DataFrame, base: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     joined = with_curve(
-        priced.select("position_id", "curve_id", "type", "maturity_years", "coupon_rate", "payments_per_year",
-                      "notional", "price"),
+        priced.select(*dict.fromkeys(("position_id", *keep, "curve_id", "type", "maturity_years", "coupon_rate",
+                                      "payments_per_year", "notional", "price"))),
         base.drop("as_of"),
     )
     bumped = joined.select("*", F.posexplode(F.array(*[F.lit(t) for t in TENORS])).alias("_k", "tenor"))
@@ -186,4 +178,29 @@ def key_rate_dv01(priced: DataFrame, base: DataFrame) -> DataFrame:
     new_ytm = interpolate_rate(F.col("maturity_years"), rates, TENOR_YEARS)
     periods = coupon_periods(F.col("maturity_years"), F.col("payments_per_year"))
     new_value = _value(bond_price(F.col("notional"), F.col("coupon_rate"), new_ytm, periods, F.col("payments_per_year")))
-    return bumped.select("position_id", "tenor", (new_value - F.col("price")).alias("value_change"))
+    return bumped.select("position_id", *keep, "tenor", (new_value - F.col("price")).alias("value_change"))
+
+
+def key_rate_dv01(priced: DataFrame, base: DataFrame) -> DataFrame:
+    """Value change of each position when one base-curve tenor rises by one basis point.
+
+    Each position meets its base curve once and is expanded nine ways in
+    place (a narrow ``explode``); the bumped curve is re-interpolated and the
+    position revalued with its effective coupon held. A knot that does not
+    bracket the maturity leaves the yield, and so the value, bit-for-bit
+    unchanged.
+    """
+    return _key_rate_changes(priced, base, ())
+
+
+def book_key_rate_dv01(priced: DataFrame, base: DataFrame) -> DataFrame:
+    """Key-rate value changes summed per book, curve and grid tenor (NULL book its own group).
+
+    The hedging view of key-rate risk: what each book gains or loses when a
+    single tenor of a curve rises by one basis point. Summed with partial
+    aggregation, so a hot book never gathers in one task.
+    """
+    changes = _key_rate_changes(priced, base, ("book_id", "curve_id"))
+    return changes.groupBy("book_id", "curve_id", "tenor").agg(
+        F.count(F.lit(1)).alias("n_positions"), F.sum("value_change").alias("value_change")
+    )

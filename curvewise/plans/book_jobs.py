@@ -101,6 +101,12 @@ def key_rate_dv01(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.key_rate_dv01(s.priced, s.base)
 
 
+def book_key_rate_dv01(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key-rate value changes per book, curve and tenor."""
+    s = DeskStages.from_folder(spark, data_dir)
+    return valuation.book_key_rate_dv01(s.priced, s.base)
+
+
 def book_dv01_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """DV01 of each book's current positions at every month end of its curves."""
     s = DeskStages.from_folder(spark, data_dir)

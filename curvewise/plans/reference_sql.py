@@ -332,10 +332,8 @@ DV01_BY_TENOR_BUCKET_SQL = _with(
 
 _BUMPED = [f"(b.{c} + CASE WHEN k.i = {i} THEN 0.01 ELSE 0.0 END) / 100" for i, c in enumerate(WIDE_COLS)]
 
-KEY_RATE_DV01_SQL = _with(
-    VALUATION_CTE,
-    f"""
-SELECT position_id, tenor,
+_KEY_RATE_ROWS = f"""
+SELECT position_id, book_id, curve_id, tenor,
   CASE WHEN type = 'swap' THEN new_bond - notional ELSE new_bond END - price AS value_change
 FROM (
   SELECT p.*, k.tenor,
@@ -343,7 +341,16 @@ FROM (
             'CAST(floor(p.maturity_years * p.payments_per_year) AS INTEGER)', 'p.payments_per_year')} AS new_bond
   FROM book p JOIN base b ON p.curve_id = b.curve_id
   CROSS JOIN (SELECT unnest(range(0, 9)) AS i, unnest([{_LABELS}]) AS tenor) k
-)""",
+)"""
+
+KEY_RATE_DV01_SQL = _with(
+    VALUATION_CTE, f"SELECT position_id, tenor, value_change FROM ({_KEY_RATE_ROWS})"
+)
+
+BOOK_KEY_RATE_DV01_SQL = _with(
+    VALUATION_CTE,
+    f"SELECT book_id, curve_id, tenor, count(*) AS n_positions, sum(value_change) AS value_change "
+    f"FROM ({_KEY_RATE_ROWS}) GROUP BY book_id, curve_id, tenor",
 )
 
 BOOK_DV01_HISTORY_SQL = _with(
@@ -412,5 +419,6 @@ SQL_BY_QUERY: dict[str, str] = {
     "top_dv01_positions": TOP_DV01_POSITIONS_SQL,
     "dv01_by_tenor_bucket": DV01_BY_TENOR_BUCKET_SQL,
     "key_rate_dv01": KEY_RATE_DV01_SQL,
+    "book_key_rate_dv01": BOOK_KEY_RATE_DV01_SQL,
     "book_dv01_history": BOOK_DV01_HISTORY_SQL,
 }

@@ -49,6 +49,7 @@ JOBS = {
     "top_dv01_positions": (book_jobs.top_dv01_positions, ("book_id", "rank_in_book")),
     "dv01_by_tenor_bucket": (book_jobs.dv01_by_tenor_bucket, ("book_id", "curve_id", "bucket")),
     "key_rate_dv01": (book_jobs.key_rate_dv01, ("position_id", "tenor")),
+    "book_key_rate_dv01": (book_jobs.book_key_rate_dv01, ("book_id", "curve_id", "tenor")),
     "book_dv01_history": (book_jobs.book_dv01_history, ("book_id", "curve_id", "obs_date")),
 }
 

@@ -140,3 +140,12 @@ def test_top_dv01_matches_a_full_sort(spark, sf01):
     merged = want.merge(got, on=["book_id", "rank_in_book"], suffixes=("", "_got"))
     assert len(merged) == len(want) == len(got)
     assert (merged.position_id == merged.position_id_got).all()
+
+
+def test_book_key_rate_dv01_sums_the_position_changes(spark, golden_priced):
+    base = wide_curve(spark, "UST", SAMPLE_CURVE_PCT)
+    per_position = valuation.key_rate_dv01(golden_priced, base).toPandas()
+    per_book = valuation.book_key_rate_dv01(golden_priced, base).toPandas().set_index("tenor")
+    assert len(per_book) == 9 and (per_book.n_positions == 4).all()
+    want = per_position.groupby("tenor").value_change.sum()
+    assert per_book.value_change.to_dict() == pytest.approx(want.to_dict(), rel=1e-12, abs=1e-9)
