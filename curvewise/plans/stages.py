@@ -33,10 +33,19 @@ class DeskStages:
         return cls(spark, InputTables(spark, folder), cut_lineage)
 
     def _cut(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the checkpoint folder and continue from the copy.
+
+        The frame is persisted first: writing a reliable checkpoint runs a
+        second job over the same data, which then reads the persisted blocks
+        instead of recomputing them.
+        """
         if not self.cut_lineage:
             return df
         checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cut = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return cut
 
     # Quotes and curves.
 

@@ -27,7 +27,7 @@ PROGRESS_SCHEMA = "last_load_date date, merged_at timestamp"
 class LoadMerger:
     """Merge load-date batches of raw quote lines into a stored quote table."""
 
-    def __init__(self, spark: SparkSession, root: str, dates_per_merge: int = 366):
+    def __init__(self, spark: SparkSession, root: str, dates_per_merge: int = 3653):
         if dates_per_merge < 1:
             raise ValueError("dates_per_merge must be positive")
         self.spark = spark
