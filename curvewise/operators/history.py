@@ -21,11 +21,11 @@ position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewise.functions import bond_dv01, coupon_periods, interpolate_rate
-from curvewise.grid import TENOR_YEARS, WIDE_COLS
+from curvewise.grid import BUMP, TENOR_YEARS, WIDE_COLS
 from curvewise.operators.joins import join_small_side
 from curvewise.operators.shocks import exact_percentiles
 
@@ -268,25 +268,65 @@ def approx_historical_var(shift_pnl: DataFrame, q: float = 0.01, accuracy: int =
     )
 
 
+def _annuity_and_discount(y: Column, periods: Column, payments_per_year: Column) -> tuple[Column, Column]:
+    """``A = (1 - V) / r`` (``n`` when ``r = 0``, 0 when ``n = 0``) and ``V = (1 + r)^-n`` at yield ``y``."""
+    r = y / payments_per_year
+    v = F.when(periods == 0, F.lit(1.0)).otherwise(F.pow(1 + r, -periods))
+    a = F.when(periods == 0, F.lit(0.0)).when(r == 0, periods.cast("double")).otherwise((1 - v) / r)
+    return a, v
+
+
 def book_dv01_history(valid: DataFrame, month_ends: DataFrame) -> DataFrame:
     """DV01 each book's current positions would have carried at every month end.
 
-    Each valid position meets every month-end clean curve of its curve; it
-    is priced on that curve, a par position taking its yield on that date as
-    coupon.
+    Each valid position is priced on every month-end clean curve of its
+    curve, a par position taking its yield on that date as coupon. DV01 is
+    ``|N| |p(y + h) - p(y)|`` with ``p`` the price per unit face. For a
+    coupon ``c >= 0`` the price falls as the yield rises, so the difference
+    is ``(c / m) dA + dV`` with a known sign and the DV01 of a cell of
+    positions is linear in ``sum |N| c / m`` and ``sum |N|``; a par position's
+    bracket is the same for every par position of its cell. Positions are
+    therefore summed into (book, curve, maturity, frequency) cells and the
+    annuities and discount factors evaluated once per distinct (curve,
+    maturity, frequency) and month end. Fixed negative coupons, where the
+    sign argument does not hold, are repriced one by one.
     """
     book = valid.select("position_id", "book_id", "curve_id", "maturity_years", "coupon_rate", "payments_per_year", "notional")
-    joined = join_small_side(book, month_ends, ["curve_id"], "inner", salt_by=["position_id"])
-    ytm = interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS)
-    priced = joined.select("book_id", "curve_id", "obs_date", "maturity_years", "payments_per_year", "notional",
-                           "coupon_rate", ytm.alias("ytm"))
-    dv01 = bond_dv01(
-        F.col("notional"),
-        F.coalesce(F.col("coupon_rate"), F.col("ytm")),
-        F.col("ytm"),
-        coupon_periods(F.col("maturity_years"), F.col("payments_per_year")),
-        F.col("payments_per_year"),
+    abs_n = F.abs(F.col("notional"))
+    fixed = F.col("coupon_rate").isNotNull() & (F.col("coupon_rate") >= 0)
+    par = F.col("coupon_rate").isNull()
+    cells = book.groupBy("book_id", *CELL).agg(
+        F.sum(F.when(fixed, abs_n * F.col("coupon_rate") / F.col("payments_per_year")).otherwise(0.0)).alias("_cw"),
+        F.sum(F.when(fixed, abs_n).otherwise(0.0)).alias("_nw"),
+        F.sum(F.when(par, abs_n).otherwise(0.0)).alias("_pw"),
     )
-    return priced.groupBy("book_id", "curve_id", "obs_date").agg(
-        F.count(F.lit(1)).alias("n_positions"), F.sum(dv01).alias("total_dv01")
+    counts = book.groupBy("book_id", "curve_id").agg(F.count(F.lit(1)).alias("n_positions"))
+    shapes = cells.select(*CELL).distinct()
+    located = join_small_side(shapes, month_ends, ["curve_id"], "inner", salt_by=list(CELL)).select(
+        *CELL, "obs_date",
+        interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS).alias("_y"),
+        coupon_periods(F.col("maturity_years"), F.col("payments_per_year")).alias("_k"),
+    )
+    m = F.col("payments_per_year")
+    a0, v0 = _annuity_and_discount(F.col("_y"), F.col("_k"), m)
+    a1, v1 = _annuity_and_discount(F.col("_y") + F.lit(BUMP), F.col("_k"), m)
+    factors = located.select(
+        *CELL, "obs_date", (a0 - a1).alias("_da"), (v0 - v1).alias("_dv"),
+        F.abs(F.col("_y") / m * a1 + v1 - 1).alias("_dpar"),
+    )
+    valued = join_small_side(factors, cells, list(CELL), "inner", salt_by=[*CELL, "obs_date"]).select(
+        "book_id", "curve_id", "obs_date",
+        (F.col("_cw") * F.col("_da") + F.col("_nw") * F.col("_dv") + F.col("_pw") * F.col("_dpar")).alias("_d"),
+    )
+    negative = book.where(F.col("coupon_rate") < 0)
+    direct = join_small_side(negative, month_ends, ["curve_id"], "inner", salt_by=["position_id"])
+    ytm = interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS)
+    direct_dv01 = bond_dv01(
+        F.col("notional"), F.col("coupon_rate"), ytm,
+        coupon_periods(F.col("maturity_years"), F.col("payments_per_year")), F.col("payments_per_year"),
     )
+    parts = valued.unionByName(direct.select("book_id", "curve_id", "obs_date", direct_dv01.alias("_d")))
+    sums = parts.groupBy("book_id", "curve_id", "obs_date").agg(F.sum("_d").alias("total_dv01"))
+    c = counts.withColumnRenamed("book_id", "_book").withColumnRenamed("curve_id", "_curve")
+    cond = sums["book_id"].eqNullSafe(c["_book"]) & (sums["curve_id"] == c["_curve"])
+    return sums.join(c, cond).select("book_id", "curve_id", "obs_date", "n_positions", "total_dv01")

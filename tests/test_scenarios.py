@@ -170,3 +170,44 @@ def test_salted_join_equals_broadcast_join(spark, sf01):
     left = join_small_side(s.current_positions, base.select("curve_id"), ["curve_id"], "left",
                            salt_by=["position_id"], max_broadcast_rows=0, salt_buckets=3)
     assert left.count() == s.current_positions.count()
+
+
+def test_dv01_history_matches_direct_pricing_with_negative_rates(spark):
+    import datetime as dt
+
+    from curvewise.operators import history
+
+    def _p(face, c, y, t, m):
+        n = int(t * m)
+        r = y / m
+        cp = face * c / m
+        if n == 0 or c == y:
+            return face
+        return cp * n + face if r == 0 else cp * (1 - (1 + r) ** (-n)) / r + face / (1 + r) ** n
+
+    rows = [
+        (1, 7, "N", "bond", 7.3, -0.004, 2, 1e6), (2, 7, "N", "bond", 7.3, 0.03, 2, -2e6),
+        (3, None, "N", "swap", 12.0, None, 4, 5e5), (4, 8, "N", "bond", 0.25, 0.01, 2, 1e6),
+        (5, 8, "N", "bond", 30.0, None, 12, 3e5), (6, 8, "N", "bond", 3.0, 0.02, 1, 0.0),
+    ]
+    book = positions(spark, rows)
+    curve_rows = [
+        ("N", dt.date(2020, 1, 31), *[-0.6, -0.55, -0.5, -0.45, -0.3, -0.1, 0.2, 0.4, 0.5]),
+        ("N", dt.date(2020, 2, 28), *[1.0, 1.1, 1.2, 1.3, 1.5, 1.9, 2.2, 2.5, 2.6]),
+    ]
+    month_ends = spark.createDataFrame(curve_rows, "curve_id string, obs_date date, " + ", ".join(f"{c} double" for c in WIDE_COLS))
+    got = history.book_dv01_history(book, month_ends).toPandas()
+    years = [1 / 12, 0.25, 0.5, 1, 2, 5, 10, 20, 30]
+    want = {}
+    for d, *knots in [(r[1], *r[2:]) for r in curve_rows]:
+        for pid, bk, _, _, t, c, m, face in rows:
+            y = float(np.interp(t, years, [k / 100 for k in knots]))
+            cpn = y if c is None else c
+            n = int(t * m)
+            dv = 0.0 if n == 0 or face == 0 else abs(_p(face, cpn, y + 0.0001, t, m) - _p(face, cpn, y, t, m))
+            key = (bk, d)
+            want[key] = want.get(key, 0.0) + dv
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        key = (None if pd.isna(r.book_id) else int(r.book_id), r.obs_date)
+        assert r.total_dv01 == pytest.approx(want[key], rel=1e-9, abs=1e-7)
