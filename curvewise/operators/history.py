@@ -302,6 +302,8 @@ def book_dv01_history(valid: DataFrame, month_ends: DataFrame) -> DataFrame:
     )
     counts = book.groupBy("book_id", "curve_id").agg(F.count(F.lit(1)).alias("n_positions"))
     shapes = cells.select(*CELL).distinct()
+    # The shapes fan out over every month end of their curve: spread them first.
+    shapes = shapes.repartition(fan_out_partitions(shapes), *CELL)
     located = join_small_side(shapes, month_ends, ["curve_id"], "inner", salt_by=list(CELL)).select(
         *CELL, "obs_date",
         interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS).alias("_y"),
