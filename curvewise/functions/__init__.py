@@ -5,6 +5,7 @@ code generation with no Python on the hot path.
 """
 
 from curvewise.functions.bonds import (
+    annuity_and_discount,
     bond_convexity,
     bond_dv01,
     bond_modified_duration,
@@ -15,6 +16,7 @@ from curvewise.functions.interpolation import interpolate_rate
 from curvewise.functions.parsing import QUOTE_NUMBER_PATTERN, parse_quote_value, utc_date
 
 __all__ = [
+    "annuity_and_discount",
     "QUOTE_NUMBER_PATTERN",
     "bond_convexity",
     "bond_dv01",

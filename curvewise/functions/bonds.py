@@ -91,3 +91,17 @@ def bond_modified_duration(
         .when(periods * r * r >= F.lit(CLOSED_FORM_MIN_NR2), closed)
         .otherwise(macaulay / (1 + r))
     )
+
+
+def annuity_and_discount(ytm: Column, periods: Column, payments_per_year: Column) -> tuple[Column, Column]:
+    """Annuity ``A`` and discount factor ``V`` with ``P = (N c / m) A + N V``.
+
+    ``V = (1 + r)^-n`` and ``A = (1 - V) / r`` (``n`` when ``r = 0``); with
+    ``n = 0``, ``A = 0`` and ``V = 1``. Both depend only on the yield, the
+    periods and the frequency, so they can be evaluated once for many
+    positions whose face amounts are summed.
+    """
+    r = ytm / payments_per_year
+    v = F.when(periods == 0, F.lit(1.0)).otherwise(F.pow(1 + r, -periods))
+    a = F.when(periods == 0, F.lit(0.0)).when(r == 0, periods.cast("double")).otherwise((1 - v) / r)
+    return a, v

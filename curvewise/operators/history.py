@@ -21,10 +21,10 @@ position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvewise.functions import bond_dv01, coupon_periods, interpolate_rate
+from curvewise.functions import annuity_and_discount, bond_dv01, coupon_periods, interpolate_rate
 from curvewise.grid import BUMP, TENOR_YEARS, WIDE_COLS
 from curvewise.operators.joins import join_small_side
 from curvewise.operators.shocks import exact_percentiles
@@ -268,14 +268,6 @@ def approx_historical_var(shift_pnl: DataFrame, q: float = 0.01, accuracy: int =
     )
 
 
-def _annuity_and_discount(y: Column, periods: Column, payments_per_year: Column) -> tuple[Column, Column]:
-    """``A = (1 - V) / r`` (``n`` when ``r = 0``, 0 when ``n = 0``) and ``V = (1 + r)^-n`` at yield ``y``."""
-    r = y / payments_per_year
-    v = F.when(periods == 0, F.lit(1.0)).otherwise(F.pow(1 + r, -periods))
-    a = F.when(periods == 0, F.lit(0.0)).when(r == 0, periods.cast("double")).otherwise((1 - v) / r)
-    return a, v
-
-
 def book_dv01_history(valid: DataFrame, month_ends: DataFrame) -> DataFrame:
     """DV01 each book's current positions would have carried at every month end.
 
@@ -310,8 +302,8 @@ def book_dv01_history(valid: DataFrame, month_ends: DataFrame) -> DataFrame:
         coupon_periods(F.col("maturity_years"), F.col("payments_per_year")).alias("_k"),
     )
     m = F.col("payments_per_year")
-    a0, v0 = _annuity_and_discount(F.col("_y"), F.col("_k"), m)
-    a1, v1 = _annuity_and_discount(F.col("_y") + F.lit(BUMP), F.col("_k"), m)
+    a0, v0 = annuity_and_discount(F.col("_y"), F.col("_k"), m)
+    a1, v1 = annuity_and_discount(F.col("_y") + F.lit(BUMP), F.col("_k"), m)
     factors = located.select(
         *CELL, "obs_date", (a0 - a1).alias("_da"), (v0 - v1).alias("_dv"),
         F.abs(F.col("_y") / m * a1 + v1 - 1).alias("_dpar"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvewise.functions import bond_price, coupon_periods, interpolate_rate
+from curvewise.functions import annuity_and_discount, bond_price, coupon_periods, interpolate_rate
 from curvewise.grid import SHORT_SHOCK_LABELS, TENOR_YEARS, WIDE_COLS
 from curvewise.operators.joins import join_small_side
 from curvewise.operators.shocks import shifts_wide, shock_order
@@ -210,14 +210,26 @@ def joint_shock_grid_pnl(priced: DataFrame, base: DataFrame, scenarios: DataFram
     """Full repricing of each modelled curve's positions under joint level and slope shocks.
 
     P&L is summed per curve and pair, in thousands; a curve without valid
-    positions gets 0 for every pair.
+    positions gets 0 for every pair. Because only the curve total is wanted
+    and a price is linear in the face amount, positions are first summed
+    into (curve, maturity, frequency) cells of ``sum N c / m``, ``sum N`` and
+    base bond value; each cell is then revalued under the 16 joint curves
+    (the notional a swap subtracts cancels in the P&L).
     """
     shocked = joint_shocked_wide(base, scenarios)
-    book = priced.select("position_id", "curve_id", "type", "maturity_years", "coupon_rate", "payments_per_year",
-                         "notional", "price")
-    joined = join_small_side(book, shocked, ["curve_id"], "inner", salt_by=["position_id"])
-    _, new_value = revalue()
-    sums = joined.groupBy("curve_id", "pc1_shock", "pc2_shock").agg(F.sum(new_value - F.col("price")).alias("_s"))
+    cell = ("curve_id", "maturity_years", "payments_per_year")
+    cells = priced.groupBy(*cell).agg(
+        F.sum(F.col("notional") * F.col("coupon_rate") / F.col("payments_per_year")).alias("_c"),
+        F.sum("notional").alias("_n"),
+        F.sum("bond_price").alias("_base"),
+    )
+    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism * 4, *cell)
+    joined = join_small_side(spread, shocked, ["curve_id"], "inner", salt_by=list(cell))
+    y = interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS)
+    a, v = annuity_and_discount(y, coupon_periods(F.col("maturity_years"), F.col("payments_per_year")), F.col("payments_per_year"))
+    sums = joined.groupBy("curve_id", "pc1_shock", "pc2_shock").agg(
+        F.sum(F.col("_c") * a + F.col("_n") * v - F.col("_base")).alias("_s")
+    )
     return (
         shocked.select("curve_id", "pc1_shock", "pc2_shock")
         .join(sums, ["curve_id", "pc1_shock", "pc2_shock"], "left")
