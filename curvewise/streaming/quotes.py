@@ -23,7 +23,7 @@ from curvewise.sources.quotes import load_quotes
 from curvewise.sources.tables import check_schema
 from curvewise.streaming.store import LatestWinsStore
 
-QUOTE_LINES = schemas._schema("curve_id string, obs_date date, tenor string, raw_value string, loaded_at timestamp")
+QUOTE_LINES = schemas.schema_from_spec("curve_id string, obs_date date, tenor string, raw_value string, loaded_at timestamp")
 QUOTE_KEY = ("curve_id", "obs_date", "tenor")
 
 
