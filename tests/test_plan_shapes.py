@@ -47,3 +47,10 @@ def test_quote_scan_pushes_the_grid_filter(spark, sf01):
     plan = _plan(s.panel)
     assert "PushedFilters: [In(tenor," in plan
     assert "source_file" not in re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
+
+
+def test_factor_chain_reuses_one_curve_partitioning(spark, sf01):
+    s = DeskStages.from_folder(spark, sf01)
+    plan = _plan(s.summary)
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^,)]*)", plan)
+    assert len(shuffles) == 1 and shuffles[0].startswith("curve_id")
