@@ -1,8 +1,9 @@
 """Where jobs keep their outputs and lineage cuts.
 
 Jobs write stage tables under the shared folder that the cluster names in
-``spark.checkpoint.dir``. Only a session without that setting (a test or a
-laptop) gets a fresh local folder of its own.
+``spark.checkpoint.dir``. Only a local-mode session without that setting (a
+test or a laptop) gets a fresh local folder of its own; on a cluster the
+setting is required, since a machine-local folder is not shared.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by the cluster; jobs keep lineage cuts and outputs there"
+            )
         configured = tempfile.mkdtemp(prefix="curvewise-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
