@@ -211,3 +211,13 @@ def test_dv01_history_matches_direct_pricing_with_negative_rates(spark):
     for r in got.itertuples():
         key = (None if pd.isna(r.book_id) else int(r.book_id), r.obs_date)
         assert r.total_dv01 == pytest.approx(want[key], rel=1e-9, abs=1e-7)
+
+
+def test_salted_semi_and_anti_joins_keep_their_meaning(spark):
+    big = spark.createDataFrame([(i, f"C{i % 3}") for i in range(200)], "position_id bigint, curve_id string")
+    small = spark.createDataFrame([("C0",), ("C2",), ("C9",)], "curve_id string")
+    for how in ("left_semi", "left_anti"):
+        plain = join_small_side(big, small, ["curve_id"], how, salt_by=["position_id"])
+        salted = join_small_side(big, small, ["curve_id"], how, salt_by=["position_id"], max_broadcast_rows=0, salt_buckets=7)
+        assert sorted(plain.collect()) == sorted(salted.collect())
+    assert join_small_side(big, small, ["curve_id"], "left_anti", salt_by=["position_id"]).count() == 66
