@@ -220,4 +220,4 @@ def test_salted_semi_and_anti_joins_keep_their_meaning(spark):
         plain = join_small_side(big, small, ["curve_id"], how, salt_by=["position_id"])
         salted = join_small_side(big, small, ["curve_id"], how, salt_by=["position_id"], max_broadcast_rows=0, salt_buckets=7)
         assert sorted(plain.collect()) == sorted(salted.collect())
-    assert join_small_side(big, small, ["curve_id"], "left_anti", salt_by=["position_id"]).count() == 66
+    assert join_small_side(big, small, ["curve_id"], "left_anti", salt_by=["position_id"]).count() == sum(1 for i in range(200) if i % 3 == 1)
