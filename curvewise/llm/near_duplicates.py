@@ -49,9 +49,10 @@ def near_duplicate_groups(docs: DataFrame, width: int, percent: int) -> DataFram
     rows = profile.where("chunk is null").select("doc_id", "text_key", "n_shingles", "set_id")
     order = spark.sparkContext.broadcast(_shingle_counts(profile.where("chunk is not null")))
 
-    rare = stage(docs.select("text").mapInArrow(lambda batches: _rare_columns(batches, width, percent, order.value), "column long, set_id long"), "rare-columns")
+    rare = docs.select("text").mapInArrow(lambda batches: _rare_columns(batches, width, percent, order.value), "column long, set_id long")
     shared = rare.groupBy("column").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last").select("column", "a")
-    blocks = components(rare.join(shared, "column").select("a", F.col("set_id").alias("b")))
+    # The columns are many and most stand alone, so they are computed again here rather than stored.
+    blocks = components(rare.join(measured(shared, "shared-columns"), "column").select("a", F.col("set_id").alias("b")))
 
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles")).alias("one"))
     members = stage(blocks.join(sets, blocks.node == sets.set_id).select("set_id", "root", "one.*"), "blocks")
