@@ -29,6 +29,8 @@ from curvewise.llm.staging import measured, text_key
 
 #: Characters of a piece. Longer texts are cut.
 PIECE_CHARS = 65_536
+#: Encoded words that a Python worker remembers.
+REMEMBERED = 400_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -135,6 +137,9 @@ class WordEndCodec:
 
     _APART = r"'s|'t|'re|'ve|'m|'ll|'d|\d|(?:[^\w\s]|[_\x1c-\x1f])+"
     _MARKS = re.compile(_APART)
+    #: The same for Latin-1 text without apostrophes, in a form that is searched fast.
+    _RUNS = re.compile("[" + "".join(re.escape(chr(c)) for c in range(256) if not chr(c).isalnum() and not chr(c).isspace()) + "]+")
+    _DIGITS = re.compile("[0-9]")
     _WORDS = re.compile(_APART + r"|[^\W\d_]+")
     #: What ``re`` and the tokenizer's pattern class differently: numbers that aren't decimal digits.
     _NUMBERS = frozenset(chr(c) for c in range(0x80, 0x20000) if unicodedata.category(chr(c)) in ("Nl", "No"))
@@ -152,6 +157,8 @@ class WordEndCodec:
         ranks.setdefault(b" ", len(ranks))
         self._ids = np.array([vocab[t] for t in order] + [0], "<u4")
         self.digits = max([*vocab.values(), *self._special.values()]).bit_length()
+        self._last = np.array([t.endswith("</w>") for t in order] + [False])
+        self._known: dict[str, bytes] = {"": b""}
         self._core = tiktoken.Encoding("word-ends", pat_str=r"[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
@@ -161,12 +168,26 @@ class WordEndCodec:
         try:  # most texts: only marks need spaces around them
             if self._RARE.search(text.encode("latin-1").decode("latin-1")):
                 raise ValueError
-            words = self._MARKS.sub(r" \g<0> ", text.replace("\n", " ").replace("\t", " ")) + " "
+            words = text.replace("\n", " ").replace("\t", " ") + " "
+            if "'" in text:
+                words = self._MARKS.sub(r" \g<0> ", words)
+            else:
+                words = self._DIGITS.sub(r" \g<0> ", self._RUNS.sub(r" \g<0> ", words))
         except ValueError:
             for number in self._NUMBERS.intersection(text):
                 text = text.replace(number, f" {number} ")
             words = " ".join(w for part in text.split(" ") for w in ([part] if part in self._NUMBERS else self._WORDS.findall(part))) + " "
-        return self._ids[self._core.encode_to_numpy(words, disallowed_special=())]
+        words = words.split(" ")
+        known = self._known
+        if new := set(words).difference(known):
+            if len(known) > REMEMBERED:
+                known.clear()
+                new = {"", *words}
+            ids = self._core.encode_to_numpy(" ".join(new) + " ", disallowed_special=())
+            ends = (np.flatnonzero(self._last[ids]) + 1) * 4
+            data, new = self._ids[ids].tobytes(), [w for w in new if w]
+            known.update({w: data[a:b] for w, a, b in zip(new, [0, *ends.tolist()], ends.tolist())}, **{"": b""})
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
 
 @lru_cache(maxsize=2)
