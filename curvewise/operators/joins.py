@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ def join_small_side(
 ) -> DataFrame:
     """Join ``big`` to ``small`` without shuffling ``big`` on a skewed key.
 
-    ``small`` is persisted and counted. Up to ``max_broadcast_rows`` rows it is
+    ``small`` is counted; nothing stays persisted. Up to ``max_broadcast_rows`` rows it is
     broadcast; above that, each ``small`` row is replicated into
     ``salt_buckets`` copies and ``big`` rows pick one copy by a hash of
     ``salt_by``, so every ``big`` row still meets exactly one copy of each
@@ -51,7 +50,6 @@ def join_small_side(
     limit = max_broadcast_rows if max_broadcast_rows is not None else _conf_int(
         big, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS
     )
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= limit:
         return big.join(F.broadcast(small), list(on), how)
     buckets = salt_buckets or _conf_int(big, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)

@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvewise.functions import parse_quote_value, utc_date
-from curvewise.operators.joins import (
-    BROADCAST_ROWS_CONF,
-    DEFAULT_BROADCAST_ROWS,
-    join_small_side,
-)
+from curvewise.operators.joins import join_small_side
 
 
 def series_profile(quotes: DataFrame) -> DataFrame:
@@ -84,28 +80,17 @@ def clean_ranges(clean: DataFrame) -> DataFrame:
     return clean.groupBy("curve_id").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
 
 
-def events_in_range(clean: DataFrame, events: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def events_in_range(clean: DataFrame, events: DataFrame) -> DataFrame:
     """Market events dated within each curve's clean history, both ends included.
 
-    One row per curve meets the events. A short event list (counted) is
-    broadcast into a range join. A long one is matched on calendar-month
-    buckets instead: each curve's range expands to the months it spans (at
-    most a few hundred per curve) and meets only the events of those months,
-    an equi-join that Spark can shuffle, before the exact range filter.
+    Each curve's range expands to the calendar months it spans (a few hundred at most) and meets the events of
+    those months in an equi-join, before the exact range filter.
     """
-    ranges = clean_ranges(clean)
-    marks = events.select("event_id", "label", "event_date").persist()
-    cond = (F.col("event_date") >= F.col("first")) & (F.col("event_date") <= F.col("last"))
-    limit = max_broadcast_rows if max_broadcast_rows is not None else int(
-        clean.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS))
-    )
-    if marks.count() <= limit:
-        joined = ranges.join(F.broadcast(marks), cond)
-    else:
-        months = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))
-        bucketed = ranges.select("*", F.explode(months).alias("_month"))
-        joined = bucketed.join(marks.withColumn("_month", F.trunc("event_date", "month")), "_month").where(cond)
-    return joined.select("curve_id", "event_id", "label", "event_date")
+    months = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))
+    spans = clean_ranges(clean).select("*", F.explode(months).alias("_month"))
+    marks = events.select("event_id", "label", "event_date", F.trunc("event_date", "month").alias("_month"))
+    inside = (F.col("event_date") >= F.col("first")) & (F.col("event_date") <= F.col("last"))
+    return spans.join(marks, "_month").where(inside).select("curve_id", "event_id", "label", "event_date")
 
 
 def event_day_moves(in_range: DataFrame, changes_long: DataFrame) -> DataFrame:

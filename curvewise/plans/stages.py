@@ -147,11 +147,8 @@ class DeskStages:
 
     @cached_property
     def priced(self) -> DataFrame:
-        # Several later stages read the priced book (and size checks count
-        # sides derived from it), so it is kept rather than recomputed.
-        return valuation.price_positions(self.valid_positions, self.base.drop("as_of")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        # Not kept: each reader then computes only the columns it needs, and nothing stays on the executors.
+        return valuation.price_positions(self.valid_positions, self.base.drop("as_of"))
 
     @cached_property
     def pnl(self) -> DataFrame:

@@ -9,9 +9,10 @@ path, ``loaded_at`` its modification time), so every downstream job applies.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewise import schemas
@@ -45,7 +46,8 @@ def read_series_files(spark: SparkSession, file_map: DataFrame) -> DataFrame:
     text is kept as is, for the usual parsing of missing markers downstream.
     """
     listed = file_map.select("curve_id", "tenor", "path")
-    paths = [r.path for r in listed.select("path").distinct().collect()]
+    # Reading takes patterns, so characters with a meaning there are escaped.
+    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", r.path) for r in listed.select("path").distinct().collect()]
     lines = (
         spark.read.option("header", True)
         .schema("obs_text string, raw_value string")
@@ -57,8 +59,11 @@ def read_series_files(spark: SparkSession, file_map: DataFrame) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("loaded_at"),
         )
     )
-    qualified = listed.select("curve_id", "tenor", F.concat(F.lit("file:"), F.col("path")).alias("_uri"), F.col("path").alias("_path"))
-    joined = lines.join(
-        qualified, (F.col("source_file") == F.col("_path")) | (F.col("source_file") == F.col("_uri"))
-    )
+    read_from = _plain_path(F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B"))))
+    joined = lines.withColumn("_path", read_from).join(listed.withColumn("_path", _plain_path(F.col("path"))), "_path")
     return joined.select(*[f.name for f in schemas.RATE_QUOTES.fields])
+
+
+def _plain_path(path: Column) -> Column:
+    """A local file's path however it is written: with or without a scheme and doubled slashes."""
+    return F.regexp_replace(F.regexp_replace(path, "^file:", ""), "(?<!:)/+", "/")

@@ -1,11 +1,11 @@
-"""Merging quote loads into a keyed quote table in load order, with resumable progress.
+"""Merging quote loads into a keyed quote table, in any order of arrival, with resumable progress.
 
-The feed is split into batches by the UTC calendar date of ``loaded_at``.
-Pending batches are merged in date order, a run of consecutive dates at a
-time: under "latest load wins", merging a run of batches at once leaves the
-same table as merging them one by one, and merging a batch twice changes
-nothing. After each merge the last merged load date is appended to a progress
-table; a restart reads it and resumes with the next unmerged date.
+The feed is split into batches by the UTC calendar date of ``loaded_at``. Under
+"latest load wins" the order of merges makes no difference to the table, so a
+date may arrive late, and more lines may arrive for a date already merged. A
+progress table records every merged date with a fingerprint of its lines; a
+batch is pending while its date and fingerprint are not recorded. One Spark job
+merges a run of pending dates, and each of them is recorded on its own.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from curvewise.functions import utc_date
 from curvewise.grid import TENORS
 from curvewise.sources.quotes import load_quotes
-from curvewise.streaming.quotes import QUOTE_LINES, quote_store
+from curvewise.streaming.quotes import QUOTE_LINES, parseable_winners, quote_store
 
-_EPOCH = dt.date(1970, 1, 1)
-PROGRESS_SCHEMA = "last_load_date date, merged_at timestamp"
+PROGRESS_SCHEMA = "run long, load_date date, lines long, fingerprint long, merged_at timestamp"
 
 
 class LoadMerger:
@@ -39,39 +38,44 @@ class LoadMerger:
     def progress_path(self) -> str:
         return f"{self.root}/progress"
 
-    def last_merged(self) -> dt.date | None:
-        """The last load date merged so far, or None before the first merge."""
+    def progress(self) -> DataFrame:
+        """Every merged batch; empty before the first merge."""
         try:
-            row = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).agg(F.max("last_load_date")).first()
+            return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            return None
-        return row[0]
+            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
+
+    def pending(self, lines: DataFrame) -> DataFrame:
+        """(load_date, lines, fingerprint) of the batches not merged yet."""
+        content = F.xxhash64(*[f.name for f in QUOTE_LINES.fields])
+        batches = lines.distinct().groupBy("load_date").agg(F.count("*").alias("lines"), F.bit_xor(content).alias("fingerprint"))
+        return batches.join(self.progress(), ["load_date", "lines", "fingerprint"], "left_anti")
 
     def merge(self, raw: DataFrame, stop_after: int | None = None) -> int:
-        """Merge every pending batch in load-date order; return the number of merges run.
+        """Merge every pending batch, oldest date first; return the number of Spark merges run.
 
-        ``stop_after`` ends the run after that many merges (a planned stop);
-        calling ``merge`` again resumes where it ended.
+        Junk text fails the merge before the table or the progress changes, unless a later line of the same run
+        replaces it. ``stop_after`` ends the run after that many merges (a planned stop); calling ``merge`` again
+        resumes with the batches that are left.
         """
-        done = self.last_merged()
-        lines = raw.where(F.col("tenor").isin(*TENORS)).withColumn("_load_date", utc_date(F.col("loaded_at")))
-        if done is not None:
-            lines = lines.where(F.col("_load_date") > F.lit(done))
-        day = F.datediff(F.col("_load_date"), F.lit(_EPOCH))
-        chunk = F.floor(day / F.lit(self.dates_per_merge))
-        chunks = [r[0] for r in lines.select(chunk.alias("c")).distinct().orderBy("c").collect()]
+        lines = raw.where(F.col("tenor").isin(*TENORS)).select(*[f.name for f in QUOTE_LINES.fields])
+        lines = lines.withColumn("load_date", utc_date(F.col("loaded_at")))
+        # One row for each calendar date at most.
+        batches = self.pending(lines).orderBy("load_date").collect()
+        run = self.progress().agg(F.coalesce(F.max("run"), F.lit(-1))).first()[0]
         merges = 0
-        for c in chunks:
+        for low in range(0, len(batches), self.dates_per_merge):
             if stop_after is not None and merges >= stop_after:
                 break
-            rows = lines.where(chunk == c)
-            last = rows.agg(F.max("_load_date")).first()[0]
-            self.store.merge(rows.select(*[f.name for f in QUOTE_LINES.fields]), (last - _EPOCH).days)
-            self.spark.createDataFrame(
-                [(last, dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA
-            ).write.mode("append").parquet(self.progress_path)
+            run += 1
+            some = batches[low : low + self.dates_per_merge]
+            dates = self.spark.createDataFrame([(b["load_date"],) for b in some], "load_date date")
+            self.store.merge(parseable_winners(lines.join(F.broadcast(dates), "load_date", "left_semi")), run)
+            now = dt.datetime.now(dt.timezone.utc)
+            done = [(run, b["load_date"], b["lines"], b["fingerprint"], now) for b in some]
+            self.spark.createDataFrame(done, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.progress_path)
             merges += 1
         return merges
 

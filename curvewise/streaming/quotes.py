@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curvewise import schemas
+from curvewise.functions.parsing import is_junk
 from curvewise.grid import TENORS
 from curvewise.operators import curves
 from curvewise.sources.quotes import load_quotes
 from curvewise.sources.tables import check_schema
-from curvewise.streaming.store import LatestWinsStore
+from curvewise.streaming.store import LatestWinsStore, latest_per_key
 
 QUOTE_LINES = schemas.schema_from_spec("curve_id string, obs_date date, tenor string, raw_value string, loaded_at timestamp")
 QUOTE_KEY = ("curve_id", "obs_date", "tenor")
@@ -45,6 +46,13 @@ def typed_quotes(store: LatestWinsStore, groups: DataFrame | None = None) -> Dat
     return load_quotes(lines)
 
 
+def parseable_winners(lines: DataFrame) -> DataFrame:
+    """The latest line of each quote; a junk value among them fails the job that writes them."""
+    winners = latest_per_key(lines.select(*[f.name for f in QUOTE_LINES.fields]), QUOTE_KEY, "loaded_at")
+    failure = F.raise_error(F.concat(F.lit("unparseable quote value: '"), F.col("raw_value"), F.lit("'"))).cast("string")
+    return winners.withColumn("raw_value", F.when(is_junk(F.col("raw_value")), failure).otherwise(F.col("raw_value")))
+
+
 def _grid_lines(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("tenor").isin(*TENORS)).select(*[f.name for f in QUOTE_LINES.fields])
 
@@ -93,7 +101,7 @@ class CurveUpkeep:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lines = _grid_lines(batch).persist()
-        self.store.merge(lines, batch_id)
+        self.store.merge(parseable_winners(lines), batch_id)
         if self.clean or self.latest:
             affected = lines.select("curve_id").distinct().persist()
             quotes = typed_quotes(self.store, affected)

@@ -74,8 +74,6 @@ def test_events_in_range_include_both_ends(spark):
     want = [("A", 1), ("A", 2), ("A", 3), ("A", 4), ("B", 6)]
     got = sorted((r.curve_id, r.event_id) for r in reports.events_in_range(clean, events).collect())
     assert got == want
-    bucketed = reports.events_in_range(clean, events, max_broadcast_rows=0)
-    assert sorted((r.curve_id, r.event_id) for r in bucketed.collect()) == want
 
 
 def test_orphan_references(spark, odd):

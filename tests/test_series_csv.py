@@ -28,6 +28,15 @@ def test_series_files_become_clean_curves(spark, scratch_dir):
     assert len(clean) == 3 and clean[1].y_5y == clean[0].y_5y
 
 
+def test_names_with_special_characters_lose_nothing(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "my rates + é [1] 100%25")
+    os.mkdir(folder)
+    for name in TREASURY_SERIES_FILES.values():
+        _write_series(folder, name, "DATE,VALUE", [("2024-01-02", "5.1"), ("2024-01-03", "5.2")])
+    assert read_series_files(spark, series_file_map(spark, folder, "UST")).count() == 18
+    assert read_series_files(spark, series_file_map(spark, f"file://{folder}/", "UST")).count() == 18
+
+
 def test_a_missing_series_file_fails(spark, scratch_dir):
     _write_series(scratch_dir, "DGS1MO.csv", "DATE,DGS1MO", [("2024-01-02", "5.1")])
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):

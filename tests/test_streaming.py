@@ -86,16 +86,32 @@ def test_position_stream_keeps_the_latest_version(spark, odd_dir, scratch_dir):
 def test_load_merge_resumes_after_a_stop(spark, odd_dir, scratch_dir):
     raw = InputTables(spark, odd_dir).rate_quotes()
     root = os.path.join(scratch_dir, "loads")
-    first = LoadMerger(spark, root, dates_per_merge=200)
-    assert first.merge(raw, stop_after=2) == 2
-    stopped_at = first.last_merged()
+    assert LoadMerger(spark, root, dates_per_merge=200).merge(raw, stop_after=2) == 2
     again = LoadMerger(spark, root, dates_per_merge=200)
-    assert again.last_merged() == stopped_at
+    assert again.progress().count() == 400
     assert again.merge(raw) > 0
     assert _same(again.quotes(), load_quotes(raw))
     assert again.merge(raw) == 0
 
 
+def _load(tenor, value, day, hour=0):
+    return ("Z", tenor, dt.date(2024, 1, 1), value, "f", dt.datetime(2024, 2, day, hour, tzinfo=dt.timezone.utc))
+
+
+def test_loads_merge_in_any_order_and_more_than_once(spark, scratch_dir):
+    # Made-up quotes: the newest date first, then an older one, then more lines for it.
+    merger = LoadMerger(spark, os.path.join(scratch_dir, "loads"))
+    frame = lambda *rows: spark.createDataFrame(list(rows), schemas.RATE_QUOTES)
+    values = lambda: {r["tenor"]: r["yield_pct"] for r in merger.quotes().collect()}
+    assert merger.merge(frame(_load("1M", "5", 9))) == 1
+    assert merger.merge(frame(_load("1M", "4", 3), _load("3M", "4", 3))) == 1
+    assert merger.merge(frame(_load("6M", "3", 3, 5), _load("3M", "6", 3, 5))) == 1
+    assert values() == {"1M": 5.0, "3M": 6.0, "6M": 3.0}
+    with pytest.raises(Exception, match="unparseable quote value"):
+        merger.merge(frame(_load("1Y", "junk", 10)))
+    assert values() == {"1M": 5.0, "3M": 6.0, "6M": 3.0} and merger.progress().count() == 3
+
+
 def test_schema_mismatch_fails_before_streaming(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "bad")
     spark.createDataFrame([("x", 1)], "curve_id string, tenor int").write.parquet(folder)
