@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ _EDGES = re.compile(r"^\W+|\W+$")
 REMEMBERED = 200_000
 
 
+@lru_cache(maxsize=50_000)
 def word_features(word: str) -> tuple[str, ...]:
     """A word and its beginnings: inflected forms of an insult share them."""
     word = _EDGES.sub("", word.lower())
@@ -70,20 +72,22 @@ def train_toxicity(texts: list[str], labels: list[int], features: int = 20_000,
 
     With documents of one class only, or none, the model knows no words and gives every text the same low score.
     """
-    in_docs = {0: Counter(), 1: Counter()}
-    cut = [[[f for w in set(s.split()) for f in word_features(w)] for s in SENTENCE_END.split(t)] for t in texts]
-    for sentences, y in zip(cut, labels):
-        in_docs[y].update({f for s in sentences for f in s})
-    n = Counter(labels)
-    odds = {f: (c + 0.5) / (n[1] + 1) / ((in_docs[0][f] + 0.5) / (n[0] + 1)) for f, c in in_docs[1].items() if c >= 3}
+    words = lambda text: {f for w in set(text.split()) for f in word_features(w)}
+    toxic, clean, n = Counter(), Counter(), Counter(labels)
+    for text in (t for t, y in zip(texts, labels) if y):
+        toxic.update(words(text))
+    toxic = Counter({f: c for f, c in toxic.items() if c >= 3})
+    for text in (t for t, y in zip(texts, labels) if not y):
+        clean.update(words(text) & toxic.keys())
+    odds = {f: (c + 0.5) / (n[1] + 1) / ((clean[f] + 0.5) / (n[0] + 1)) for f, c in toxic.items()}
     chosen = sorted((f for f in odds if odds[f] > 2), key=lambda f: (-odds[f], f))[:features]
     if not chosen or not n[0]:
         return ToxicityModel({}, -12.0)
     column = {f: i for i, f in enumerate(chosen)}
     row, col, doc = [], [], []
-    for d, sentences in enumerate(cut):
-        for s in sentences:
-            if not (found := {column[f] for f in s if f in column}):
+    for d, text in enumerate(texts):
+        for s in SENTENCE_END.split(text):
+            if not (found := {column[f] for f in words(s) if f in column}):
                 continue
             row += [len(doc)] * len(found)
             col += found
