@@ -4,9 +4,9 @@ Documents are the rows and shingles the columns of a sparse 0/1 matrix; the over
 that matrix times its transpose. Three facts keep the product small:
 
 * equal sets are one row, however many documents share them;
-* two rows that reach the threshold share a column among the rarest ``n - need + 1`` of each, where ``need``
-  follows from the row's size. Columns met only once there need no product at all, and rows connected through
-  such columns form blocks outside which no pair can reach the threshold;
+* of two rows that reach the threshold, each lacks at most ``apart`` columns of the other, a number that follows
+  from its size. So among the rarest ``apart + m`` columns of either, ``m`` are the same. Rows that share fewer with
+  anyone need no product, and the others form blocks outside which no pair can reach the threshold;
 * within a block, pairs whose overlap stays below the bound that their two sizes set are discarded.
 
 Blocks are multiplied in tasks of bounded size; a block that is too large is cut into parts and every two
@@ -49,10 +49,14 @@ def near_duplicate_groups(docs: DataFrame, width: int, percent: int) -> DataFram
     rows = profile.where("chunk is null").select("doc_id", "text_key", "n_shingles", "set_id")
     order = spark.sparkContext.broadcast(_shingle_counts(profile.where("chunk is not null")))
 
-    rare = docs.select("text").mapInArrow(lambda batches: _rare_columns(batches, width, percent, order.value), "column long, set_id long")
+    rare = docs.select("text").mapInArrow(lambda batches: _rare_columns(batches, width, percent, order.value), "column long, set_id long, band int, least int")
     shared = rare.groupBy("column").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last").select("column", "a")
     # The columns are many and most stand alone, so they are computed again here rather than stored.
-    blocks = components(rare.join(measured(shared, "shared-columns"), "column").select("a", F.col("set_id").alias("b")))
+    met = stage(rare.join(measured(shared.select("column"), "shared-columns"), "column"), "met-columns")
+    enough = met.groupBy("set_id", "band").agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select("set_id", "band")
+    met = stage(met.join(measured(enough, "candidates"), ["set_id", "band"], "left_semi").select("column", "set_id"), "candidate-columns")
+    first = met.groupBy("column").agg(F.min("set_id").alias("a"))
+    blocks = components(met.join(first, "column").select("a", F.col("set_id").alias("b")))
 
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles")).alias("one"))
     members = stage(blocks.join(sets, blocks.node == sets.set_id).select("set_id", "root", "one.*"), "blocks")
@@ -109,6 +113,16 @@ def _shingle_counts(chunks: DataFrame) -> np.ndarray:
     return counts
 
 
+def _apart(n: int, percent: int) -> int:
+    """How many of ``n`` shingles a partner may lack."""
+    return n - -(-percent * n // 100)
+
+
+def _in_common(n: int, percent: int) -> int:
+    """How many of its rarest columns a set of ``n`` shingles must find again in a partner."""
+    return min(_apart(n, percent) // 2 + 1, n - _apart(n, percent))
+
+
 def _rare_columns(batches, width: int, percent: int, counts: np.ndarray):
     """The rarest columns of each new set, apart by size: sets that link differ little in size.
 
@@ -116,14 +130,15 @@ def _rare_columns(batches, width: int, percent: int, counts: np.ndarray):
     """
     met: set[int] = set()
     for batch in batches:
-        columns, owners = [], []
+        columns, owners, bands_of, least_of = [], [], [], []
         for shingles in shingle_sets(hash_words(batch["text"]), width):
             set_id = _set_id(shingles)
             if set_id is None or set_id in met:
                 continue
             met.add(set_id)
             n = len(shingles)
-            kept = n - -(-percent * n // 100) + 1
+            kept = _apart(n, percent) + _in_common(n, percent)
+            least = _in_common(-(-percent * n // 100), percent)  # as the smallest possible partner has it
             common = counts[shingles & np.uint64(COUNTERS - 1)]
             if kept < n:
                 shingles = shingles[np.lexsort((shingles, common))[:kept]]
@@ -131,8 +146,11 @@ def _rare_columns(batches, width: int, percent: int, counts: np.ndarray):
             for band in bands:
                 columns.append(mix(shingles + np.uint64(band)).view(np.int64))
                 owners.append(np.full(len(shingles), set_id, np.int64))
+                bands_of.append(np.full(len(shingles), band, np.int32))
+                least_of.append(np.full(len(shingles), least, np.int32))
         if columns:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(columns)), pa.array(np.concatenate(owners))], names=["column", "set_id"])
+            arrays = [pa.array(np.concatenate(c)) for c in (columns, owners, bands_of, least_of)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["column", "set_id", "band", "least"])
 
 
 def _products(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
