@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from curvewise.grid import BUMP
 
-# Smallest n r^2 for which the closed-form duration is used (see bond_modified_duration).
-CLOSED_FORM_MIN_NR2 = 2e-3
+# Below this n r the duration sum uses its power series, with so many terms; both forms are then right to 1e-12.
+SERIES_BELOW = 1e-2
+SERIES_TERMS = 6
 
 
 def coupon_periods(maturity_years: Column, payments_per_year: Column) -> Column:
@@ -62,35 +63,29 @@ def bond_convexity(face: Column, coupon_rate: Column, ytm: Column, periods: Colu
 def bond_modified_duration(
     face: Column, coupon_rate: Column, ytm: Column, periods: Column, payments_per_year: Column
 ) -> Column:
-    """Macaulay duration over ``1 + r``: ``sum_t (t / m) CF_t / (1 + r)^t / (P (1 + r))``.
-
-    Where ``n r^2`` is large enough, the sum uses the closed form
-    ``sum_t t v^t = (1 + r) (1 - (n + 1) v^n + n v^(n+1)) / r^2`` (``v = 1 / (1 + r)``),
-    whose relative error is below ``2 eps / (n r^2)``, so under 1e-12 there.
-    Elsewhere (yields at or near zero, or very few periods) it sums the cash
-    flows period by period, which is exact for any yield.
-    """
+    """Macaulay duration over ``1 + r``: ``sum_t (t / m) CF_t / (1 + r)^t / (P (1 + r))``."""
     coupon = face * coupon_rate / payments_per_year
     r = ytm / payments_per_year
     price = bond_price(face, coupon_rate, ytm, periods, payments_per_year)
-    vn = F.pow(1 + r, -periods)
-    closed = (
-        coupon * (1 - (periods + 1) * vn + periods * vn / (1 + r)) / (r * r)
-        + periods * face * vn / (1 + r)
-    ) / (payments_per_year * price)
-    macaulay = F.aggregate(
-        F.sequence(F.lit(1), periods),
-        F.lit(0.0),
-        lambda acc, t: acc
-        + (t / payments_per_year)
-        * (F.when(t < periods, coupon).otherwise(coupon + face) / F.pow(1 + r, t))
-        / price,
-    )
-    return (
-        F.when(_no_risk(face, periods), F.lit(0.0))
-        .when(periods * r * r >= F.lit(CLOSED_FORM_MIN_NR2), closed)
-        .otherwise(macaulay / (1 + r))
-    )
+    weighted = coupon * _weighted_discounts(r, periods) + periods * face * F.pow(1 + r, -periods)
+    return F.when(_no_risk(face, periods), F.lit(0.0)).otherwise(weighted / (payments_per_year * price * (1 + r)))
+
+
+def _weighted_discounts(r: Column, periods: Column) -> Column:
+    """``sum_t t / (1 + r)^t`` over ``t = 1..n``, in compiled column arithmetic for any yield.
+
+    ``((1 + r) A - n v) / r`` with the annuity ``A`` loses digits as ``n r`` nears 0, so there the sum's power
+    series in ``r`` is used; its ``k``-th coefficient is ``(-1)^k C(n+k, k+1) ((k+1) n + 1) / (k + 2)``.
+    """
+    n = periods.cast("double")
+    log_v = -n * F.log1p(r)
+    closed = ((1 + r) * -F.expm1(log_v) / r - n * F.exp(log_v)) / r
+    series, binomial, power = F.lit(0.0), n, F.lit(1.0)
+    for k in range(SERIES_TERMS):
+        series = series + power * binomial * ((k + 1) * n + 1) / (k + 2)
+        binomial = binomial * (n + k + 1) / (k + 2)
+        power = power * -r
+    return F.when(F.abs(n * r) < SERIES_BELOW, series).otherwise(closed)
 
 
 def annuity_and_discount(ytm: Column, periods: Column, payments_per_year: Column) -> tuple[Column, Column]:

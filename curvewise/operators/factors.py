@@ -137,7 +137,7 @@ def correlations_long(corr: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     return corr.select(*keys, F.inline(cells))
 
 
-def _eigen_fit(n_tenors: int, n_factors: int, slope_idx: int, curvature_idx: int):
+def _eigen_fit(n_tenors: int, n_factors: int):
     """A batch function for ``mapInPandas``: eigen-decompose each row's matrix.
 
     Defined as a closure over plain values so that Python workers can
@@ -155,12 +155,6 @@ def _eigen_fit(n_tenors: int, n_factors: int, slope_idx: int, curvature_idx: int
                 order = np.argsort(values)[::-1]
                 values, vectors = values[order], vectors[:, order]
                 top = vectors[:, :n_factors].T.copy()
-                if top[0].mean() < 0:
-                    top[0] = -top[0]
-                if n_factors > 1 and top[1, slope_idx] < 0:
-                    top[1] = -top[1]
-                if n_factors > 2 and top[2, curvature_idx] > 0:
-                    top[2] = -top[2]
                 eigenvalues.append(values.tolist())
                 loadings.append(top.ravel().tolist())
             yield pdf.drop(columns=["corr"]).assign(eigenvalues=eigenvalues, loadings=loadings)
@@ -186,8 +180,51 @@ def fit_factors(corr: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
             T.StructField("loadings", T.ArrayType(T.DoubleType())),
         ]
     )
-    fn = _eigen_fit(N_TENORS, N_FACTORS, TENORS.index(SLOPE_ANCHOR_TENOR), TENORS.index(CURVATURE_ANCHOR_TENOR))
-    return corr.select(*keys, "n_dates", "corr").mapInPandas(fn, out_schema)
+    fitted = corr.select(*keys, "n_dates", "corr").mapInPandas(_eigen_fit(N_TENORS, N_FACTORS), out_schema)
+    return fitted.withColumn("loadings", oriented_array(F.col("loadings")))
+
+
+def _reads_backwards(pc: int, anchor: Column) -> Column:
+    """Whether a factor's sign must change, given its anchor (see :func:`orient_loadings`)."""
+    return anchor > 0 if pc == 3 else anchor < 0
+
+
+def oriented_array(loadings: Column) -> Column:
+    """The ``N_FACTORS`` x 9 loadings of one model row with every factor oriented."""
+    parts = []
+    for pc in range(1, N_FACTORS + 1):
+        part = F.slice(loadings, (pc - 1) * N_TENORS + 1, N_TENORS)
+        anchor = {
+            1: F.aggregate(part, F.lit(0.0), lambda acc, v: acc + v),
+            2: part[TENORS.index(SLOPE_ANCHOR_TENOR)],
+            3: part[TENORS.index(CURVATURE_ANCHOR_TENOR)],
+        }[pc]
+        parts.append(F.when(_reads_backwards(pc, anchor), F.transform(part, lambda v: -v)).otherwise(part))
+    return F.concat(*parts)
+
+
+def orient_loadings(loadings: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Long loadings of arbitrary sign, turned so that level, slope and curvature read the usual way.
+
+    A factor's ``anchor`` decides: the mean loading of factor 1 and the 30Y loading of factor 2 must not be
+    negative, the 10Y loading of factor 3 not positive. All nine loadings of a factor change sign together.
+    ``anchor`` is returned as it is after turning.
+    """
+    factor = Window.partitionBy(*keys, "pc")
+
+    def at(tenor: str) -> Column:
+        return F.max(F.when(F.col("tenor") == tenor, F.col("loading"))).over(factor)
+
+    anchor = (
+        F.when(F.col("pc") == 1, F.avg("loading").over(factor))
+        .when(F.col("pc") == 2, at(SLOPE_ANCHOR_TENOR))
+        .otherwise(at(CURVATURE_ANCHOR_TENOR))
+    )
+    turn = F.when(F.col("pc") == 3, _reads_backwards(3, F.col("anchor"))).otherwise(_reads_backwards(1, F.col("anchor")))
+    sign = F.when(turn, F.lit(-1.0)).otherwise(F.lit(1.0))
+    return loadings.withColumn("anchor", anchor).withColumns(
+        {"loading": F.col("loading") * sign, "anchor": F.col("anchor") * sign}
+    )
 
 
 def loadings_long(model: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
@@ -207,6 +244,14 @@ def loadings_long(model: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     return model.select(*keys, F.inline(cells))
 
 
+def model_of_loadings(loadings: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Long loadings packed as :func:`fit_factors` returns them: keys and the ``loadings`` array."""
+    cells = [
+        F.max(F.when((F.col("pc") == p + 1) & (F.col("tenor") == t), F.col("loading"))) for p in range(N_FACTORS) for t in TENORS
+    ]
+    return loadings.groupBy(*keys).agg(F.array(*cells).alias("loadings"))
+
+
 def loadings_wide(model: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """One row per key with a column per factor and tenor."""
     return model.select(

@@ -9,6 +9,8 @@ coupon and frequency stored in the priced book.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +94,42 @@ def scenario_pnl(priced: DataFrame, shocked: DataFrame) -> DataFrame:
     )
 
 
+def scenario_cell_pnl(priced: DataFrame, shocked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Scenario P&L summed over positions that share curve, maturity, frequency and the ``by`` columns.
+
+    For reports that only need sums. A price is linear in the face amount, and the yield change is the same for
+    all positions of a cell, so positions are summed first and each cell is revalued once per scenario instead of
+    each position. ``n_positions`` counts a row's positions; the P&L columns are those of :func:`scenario_pnl`.
+    """
+    cell = (*by, "curve_id", "maturity_years", "payments_per_year")
+    basis = F.when(F.col("type") == "swap", F.col("notional")).otherwise(F.col("price"))
+    cells = priced.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("n_positions"),
+        F.max("ytm").alias("_ytm"),
+        F.sum(F.col("notional") * F.col("coupon_rate") / F.col("payments_per_year")).alias("_c"),
+        F.sum("notional").alias("_n"),
+        F.sum("bond_price").alias("_base"),
+        F.sum(F.col("modified_duration") * basis).alias("_d"),
+        F.sum(F.col("convexity") * basis).alias("_x"),
+    )
+    joined = join_small_side(cells, shocked, ["curve_id"], "inner", salt_by=list(cell))
+    y = interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS)
+    moved = joined.withColumn("_y", y).withColumn("_dy", F.col("_y") - F.col("_ytm"))
+    periods = coupon_periods(F.col("maturity_years"), F.col("payments_per_year"))
+    a, v = annuity_and_discount(F.col("_y"), periods, F.col("payments_per_year"))
+    return moved.select(
+        *by, "curve_id", "pc", "shock_type", "n_positions",
+        (F.col("_c") * a + F.col("_n") * v - F.col("_base")).alias("total_pnl"),
+        (-F.col("_d") * F.col("_dy")).alias("duration_pnl"),
+        (F.lit(0.5) * F.col("_x") * F.col("_dy") * F.col("_dy")).alias("convexity_pnl"),
+    ).withColumn("residual_pnl", F.col("total_pnl") - F.col("duration_pnl") - F.col("convexity_pnl"))
+
+
+def _n_positions(pnl: DataFrame) -> Column:
+    """Positions behind the rows of a group: one each, or as many as a summed row says."""
+    return F.sum("n_positions") if "n_positions" in pnl.columns else F.count(F.lit(1))
+
+
 def whole_units(x: Column) -> Column:
     """Round half to even to whole units, writing -0 as 0."""
     return F.rint(x) + F.lit(0.0)
@@ -109,7 +147,7 @@ def scenario_totals(pnl: DataFrame) -> DataFrame:
 def book_scenario_totals(pnl: DataFrame) -> DataFrame:
     """Per book and factor shock, over the book's positions on every curve (unrounded)."""
     return pnl.groupBy("book_id", "pc", "shock_type").agg(
-        F.count(F.lit(1)).alias("n_positions"),
+        _n_positions(pnl).alias("n_positions"),
         F.sum("total_pnl").alias("total_pnl"),
         F.sum("duration_pnl").alias("duration_pnl"),
         F.sum("convexity_pnl").alias("convexity_pnl"),
@@ -245,8 +283,24 @@ def scenario_pnl_by_currency(pnl: DataFrame, curves: DataFrame) -> DataFrame:
     the curve table drop out at that join.
     """
     per_curve = pnl.groupBy("curve_id", "pc", "shock_type").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_pnl").alias("t")
+        _n_positions(pnl).alias("n"), F.sum("total_pnl").alias("t")
     )
     return per_curve.join(curves.select("curve_id", "currency"), "curve_id").groupBy("currency", "pc", "shock_type").agg(
         F.sum("n").alias("n_positions"), F.sum("t").alias("total_pnl")
     )
+
+
+def scenario_pnl_explain(book_totals: DataFrame, residual_limit: float = 0.05) -> DataFrame:
+    """Share of each book's scenario P&L that duration and convexity explain.
+
+    Shares are signed, add up to 1 and are NULL for a P&L of less than a cent. ``large_residual`` marks rows whose
+    unexplained part exceeds ``residual_limit`` of the total by more than a cent.
+    """
+    total = F.col("total_pnl")
+    shares = [
+        F.when(F.abs(total) >= 0.01, F.col(f"{part}_pnl") / total).alias(f"{part}_share")
+        for part in ("duration", "convexity", "residual")
+    ]
+    large = F.abs("residual_pnl") - residual_limit * F.abs(total) > 0.01
+    return book_totals.select("book_id", "pc", "shock_type", "total_pnl", "residual_pnl", *shares,
+                              F.coalesce(large, F.lit(False)).alias("large_residual"))

@@ -51,17 +51,7 @@ def orient_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     Factor 1 is oriented by its mean loading, factor 2 by its 30Y loading and
     factor 3 by its 10Y loading; ``anchor`` is the value the rule reads.
     """
-    loadings = DeskStages.from_folder(spark, data_dir).loadings
-    anchor = (
-        F.when(F.col("pc") == 1, F.avg("loading").over(_by_factor()))
-        .when(F.col("pc") == 2, F.max(F.when(F.col("tenor") == "30Y", F.col("loading"))).over(_by_factor()))
-        .otherwise(F.max(F.when(F.col("tenor") == "10Y", F.col("loading"))).over(_by_factor()))
-    )
-    return loadings.withColumn("anchor", anchor)
-
-
-def _by_factor() -> Window:
-    return Window.partitionBy("curve_id", "pc")
+    return factors.orient_loadings(DeskStages.from_folder(spark, data_dir).loadings)
 
 
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:

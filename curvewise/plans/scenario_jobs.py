@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewise import schemas
-from curvewise.operators import curves, history, scenarios, shocks, valuation
+from curvewise.operators import curves, history, scenarios, sensitivities, shocks, valuation
 from curvewise.plans.book_jobs import write_position_checks
 from curvewise.plans.factor_jobs import write_calibration
 from curvewise.plans.stages import DeskStages
@@ -36,17 +36,17 @@ def attribute_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded portfolio P&L per curve and scenario."""
-    return scenarios.scenario_totals(DeskStages.from_folder(spark, data_dir).pnl)
+    return scenarios.scenario_totals(DeskStages.from_folder(spark, data_dir).curve_cell_pnl)
 
 
 def book_scenario_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """P&L of each book under each factor shock across its curves."""
-    return scenarios.book_scenario_totals(DeskStages.from_folder(spark, data_dir).pnl)
+    return scenarios.book_scenario_totals(DeskStages.from_folder(spark, data_dir).book_cell_pnl)
 
 
 def worst_scenario_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor shock that loses each book the most."""
-    pnl = DeskStages.from_folder(spark, data_dir).pnl
+    pnl = DeskStages.from_folder(spark, data_dir).book_cell_pnl
     return scenarios.worst_scenario_per_book(scenarios.book_scenario_totals(pnl))
 
 
@@ -58,7 +58,7 @@ def scenario_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def pnl_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level x slope sigma grid of added single-factor P&Ls, in thousands."""
     s = DeskStages.from_folder(spark, data_dir)
-    return scenarios.pnl_grid(s.pnl, s.modelled_curves)
+    return scenarios.pnl_grid(s.curve_cell_pnl, s.modelled_curves)
 
 
 def key_scenario_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def scenario_pnl_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenario P&L per currency of the positions' curves."""
     tables = InputTables(spark, data_dir)
     s = DeskStages(spark, tables)
-    return scenarios.scenario_pnl_by_currency(s.pnl, tables.curves())
+    return scenarios.scenario_pnl_by_currency(s.curve_cell_pnl, tables.curves())
 
 
 def historical_shift_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,32 @@ def approx_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.approx_historical_var(DeskStages.from_folder(spark, data_dir).shift_pnl)
 
 
+def stressed_historical_var(spark: SparkSession, data_dir: str, first: str = "2022-03-16",
+                            last: str = "2023-03-15") -> DataFrame:
+    """Historical VaR per book and curve over the change dates of a stress window, both ends included."""
+    s = DeskStages.from_folder(spark, data_dir)
+    window = s.changes.where(F.col("obs_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return history.historical_var(history.historical_shift_pnl(s.priced, s.base, window))
+
+
+def scenario_pnl_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each book's scenario P&L duration and convexity explain."""
+    totals = scenarios.book_scenario_totals(DeskStages.from_folder(spark, data_dir).book_cell_pnl)
+    return scenarios.scenario_pnl_explain(totals)
+
+
+def factor_dv01(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's P&L for a one-sigma move of each factor, from key-rate sensitivities."""
+    s = DeskStages.from_folder(spark, data_dir)
+    return sensitivities.factor_dv01(s.book_key_rates, s.scenarios)
+
+
+def delta_normal_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-day 99% parametric VaR per book and curve."""
+    s = DeskStages.from_folder(spark, data_dir)
+    return sensitivities.delta_normal_var(s.book_key_rates, s.changes)
+
+
 def revalue(tables: InputTables, clean_history: DataFrame, scenario_shifts: DataFrame, out: str) -> DataFrame:
     """Valuation from stored clean history and scenario shifts; writes base curves, book and P&L.
 

@@ -154,6 +154,20 @@ class DeskStages:
     def pnl(self) -> DataFrame:
         return scenarios.scenario_pnl(self.priced, self.shocked)
 
+    @cached_property
+    def curve_cell_pnl(self) -> DataFrame:
+        """Scenario P&L for sums over whole curves."""
+        return scenarios.scenario_cell_pnl(self.priced, self.shocked)
+
+    @cached_property
+    def book_cell_pnl(self) -> DataFrame:
+        """Scenario P&L for sums over books."""
+        return scenarios.scenario_cell_pnl(self.priced, self.shocked, ("book_id",))
+
+    @cached_property
+    def book_key_rates(self) -> DataFrame:
+        return valuation.book_key_rate_dv01(self.priced, self.base)
+
     @cached_property
     def shift_pnl(self) -> DataFrame:
         return history.historical_shift_pnl(self.priced, self.base, self.changes)

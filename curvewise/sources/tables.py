@@ -56,14 +56,18 @@ def write_and_reload(df: DataFrame, path: str, schema: T.StructType, name: str)
     return read_parquet_table(df.sparkSession, path, schema, name)
 
 
+# Without these, spaces at the ends of a text and backslashes before a quote would not survive.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` as CSV with a header row, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV table with a header row using its declared schema."""
-    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 class InputTables:

@@ -54,3 +54,17 @@ def test_factor_chain_reuses_one_curve_partitioning(spark, sf01):
     plan = _plan(s.summary)
     shuffles = re.findall(r"Exchange hashpartitioning\(([^,)]*)", plan)
     assert len(shuffles) == 1 and shuffles[0].startswith("curve_id")
+
+
+def test_dv01_needs_no_duration_and_pricing_is_compiled(spark, sf01):
+    s = DeskStages.from_folder(spark, sf01)
+    assert "EXPM1" in _plan_of_rows(s.priced.select("modified_duration"))
+    assert "EXPM1" not in _plan_of_rows(s.priced.select("position_id", "dv01"))
+    final = _plan_of_rows(s.priced).split("== Initial Plan ==")[0]
+    pricing = [line for line in final.splitlines() if "EXPM1" in line]
+    assert pricing and all(re.match(r"[\s:+-]*\*\(\d+\) Project", line) for line in pricing)
+
+
+def _plan_of_rows(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
