@@ -10,7 +10,7 @@ from curvewise.operators import curves, history, reports, valuation
 from curvewise.plans.stages import DeskStages
 from curvewise.session import new_run_folder
 from curvewise.sources import positions as position_source
-from curvewise.sources.tables import InputTables, write_and_reload, write_parquet
+from curvewise.sources.tables import InputTables, write_and_reload
 
 
 def current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,10 +18,15 @@ def current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_source.current_positions(InputTables(spark, data_dir).positions())
 
 
-def write_position_checks(checked: DataFrame, out: str) -> None:
-    """Write the valid positions and, separately, the quarantined ones with their reasons."""
-    write_parquet(valuation.valid_positions(checked), f"{out}/valid_positions")
-    write_parquet(checked.where(~F.col("valid")).drop("valid"), f"{out}/quarantined_positions")
+def write_position_checks(checked: DataFrame, out: str) -> DataFrame:
+    """Write the checked positions in one pass and continue from the written copy.
+
+    ``position_checks/valid=true`` holds the positions to value and ``valid=false`` the quarantined ones with their
+    reasons, so a reader of either never opens the other.
+    """
+    path = f"{out}/position_checks"
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("valid").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path)
 
 
 def validate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +35,8 @@ def validate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = DeskStages(spark, tables)
     current = position_source.current_positions(tables.positions())
     checked = valuation.check_positions(current, stages.base.select("curve_id"))
-    write_position_checks(checked, new_run_folder(spark, "validate_positions"))
-    return checked.select("position_id", "valid", "reasons")
+    written = write_position_checks(checked, new_run_folder(spark, "validate_positions"))
+    return written.select("position_id", "valid", "reasons")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

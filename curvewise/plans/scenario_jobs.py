@@ -132,8 +132,7 @@ def revalue(tables: InputTables, clean_history: DataFrame, scenario_shifts: Data
     base_wide = curves.long_to_wide(base, keys=("curve_id", "as_of"))
     current = position_source.current_positions(tables.positions(), position_source.VALUATION_COLUMNS)
     checked = valuation.check_positions(current, base_wide.select("curve_id"))
-    write_position_checks(checked, out)
-    valid = read_parquet_table(tables.spark, f"{out}/valid_positions", schemas.VALID_POSITIONS, "valid_positions")
+    valid = valuation.valid_positions(write_position_checks(checked, out))
     book = write_and_reload(
         valuation.priced_book(valuation.price_positions(valid, base_wide.drop("as_of"))),
         f"{out}/priced_book", schemas.PRICED_BOOK, "priced_book",

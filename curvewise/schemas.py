@@ -39,10 +39,6 @@ POSITIONS = schema_from_spec(
     "trade_date date, updated_at timestamp"
 )
 # Valid positions as valuation stores them (no free-text label or trade date).
-VALID_POSITIONS = schema_from_spec(
-    "position_id bigint, book_id bigint, curve_id string, type string, maturity_years double, "
-    "coupon_rate double, notional double, payments_per_year int, updated_at timestamp"
-)
 BOOKS = schema_from_spec("book_id bigint, book_name string, desk string, region string, opened_on date, closed_on date")
 MARKET_EVENTS = schema_from_spec("event_id bigint, label string, event_date date")
 

@@ -23,7 +23,7 @@ def test_risk_report_writes_every_stage_and_reruns_cleanly(spark, sf001, scratch
     assert n > 0
     for table in ("clean_history", "daily_changes", "factor_scores", "scaling", "loadings", "explained_variance",
                   "shock_summary", "scenario_shifts", "base_curves", "priced_book", "scenario_pnl",
-                  "valid_positions", "quarantined_positions"):
+                  "position_checks/valid=true", "position_checks/valid=false"):
         assert os.path.isdir(os.path.join(out, table)), table
     again = scenario_jobs.risk_report(spark, sf001, out)
     assert again.count() == n
@@ -63,3 +63,14 @@ def test_wide_csv_export_round_trips(spark, sf001):
     got = curve_jobs.wide_clean_history(spark, sf001)
     assert got.schema == schemas.WIDE_CURVE
     assert _same(got, DeskStages.from_folder(spark, sf001).clean)
+
+
+def test_position_checks_are_written_once_and_apart(spark, scratch_dir):
+    from curvewise.plans.book_jobs import write_position_checks
+
+    rows = [(1, True, []), (2, False, ["no_curve"]), (3, True, [])]
+    checked = spark.createDataFrame(rows, "position_id bigint, valid boolean, reasons array<string>")
+    assert _same(write_position_checks(checked, scratch_dir), checked)
+    only_bad = checked.where("not valid")
+    assert _same(write_position_checks(only_bad, scratch_dir), only_bad)
+    assert write_position_checks(checked.where("false"), scratch_dir).isEmpty()
