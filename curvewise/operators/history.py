@@ -51,55 +51,6 @@ def fan_out_partitions(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism * FAN_OUT_TASKS_PER_CORE
 
 
-def historical_shift_pnl_joined(priced: DataFrame, base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The historical-shift P&L as plain joins and aggregates (the cross-check formulation).
-
-    See the module notes for the exact cell decomposition. The (curve, date)
-    curves are the streamed side, hash-partitioned on (curve_id, obs_date), so
-    a long or heavily held curve spreads over many tasks; the cell tables are
-    broadcast behind a size check. The final sum groups by a superset of the
-    partitioning key and needs no further shuffle. ``n_positions`` counts the
-    book's valid positions on the curve.
-    """
-    cells = priced.groupBy("book_id", *CELL).agg(
-        F.sum(F.col("notional") * F.col("coupon_rate") / F.col("payments_per_year")).alias("_c"),
-        F.sum("notional").alias("_n"),
-    )
-    books = priced.groupBy("book_id", "curve_id").agg(
-        F.count(F.lit(1)).alias("n_positions"), F.sum("bond_price").alias("_base")
-    )
-    shapes = cells.select(*CELL).distinct()
-    curves = historical_curves(base.drop("as_of"), changes)
-    curves = curves.repartition(fan_out_partitions(curves), "curve_id", "obs_date")
-    located = join_small_side(curves, shapes, ["curve_id"], "inner", salt_by=["curve_id", "obs_date"]).select(
-        *CELL,
-        "obs_date",
-        (interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS)
-         / F.col("payments_per_year")).alias("_r"),
-        coupon_periods(F.col("maturity_years"), F.col("payments_per_year")).alias("_k"),
-    )
-    v = F.when(F.col("_k") == 0, F.lit(1.0)).otherwise(F.pow(1 + F.col("_r"), -F.col("_k")))
-    factors = located.select(*CELL, "obs_date", "_r", "_k", v.alias("_v")).select(
-        *CELL,
-        "obs_date",
-        F.when(F.col("_k") == 0, F.lit(0.0))
-        .when(F.col("_r") == 0, F.col("_k").cast("double"))
-        .otherwise((1 - F.col("_v")) / F.col("_r"))
-        .alias("_a"),
-        "_v",
-    )
-    valued = join_small_side(factors, cells, list(CELL), "inner", salt_by=[*CELL, "obs_date"])
-    sums = valued.groupBy("book_id", "curve_id", "obs_date").agg(
-        F.sum(F.col("_c") * F.col("_a") + F.col("_n") * F.col("_v")).alias("_value")
-    )
-    # NULL books form their own group, so the book key is matched null-safely.
-    b = books.withColumnRenamed("book_id", "_book").withColumnRenamed("curve_id", "_curve")
-    cond = sums["book_id"].eqNullSafe(b["_book"]) & (sums["curve_id"] == b["_curve"])
-    return sums.join(b, cond).select(
-        "book_id", "curve_id", "obs_date", "n_positions", (F.col("_value") - F.col("_base")).alias("total_pnl")
-    )
-
-
 def _cells_and_books(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells = priced.groupBy("book_id", *CELL).agg(
         F.sum(F.col("notional") * F.col("coupon_rate") / F.col("payments_per_year")).alias("_c"),
@@ -121,7 +72,7 @@ def _with_books(sums: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def _block_kernel(years: tuple[float, ...], rate_cols: tuple[str, ...]):
-    """Dense pricing of one (curve, date block, cell chunk) group with NumPy.
+    """Pricing of one (curve, date block, cell chunk) group with NumPy.
 
     A closure over plain values, so Python workers need not import this
     package. For the group's dates D and cells C it interpolates each date's
@@ -159,12 +110,13 @@ def _block_kernel(years: tuple[float, ...], rate_cols: tuple[str, ...]):
             a = np.where(n == 0, 0.0, np.where(r == 0, n, (1.0 - v) / r))
         book_keys = pd.MultiIndex.from_arrays([cells_pdf["book_id"].to_numpy(), cells_pdf["book_is_null"].to_numpy()])
         codes, uniques = pd.factorize(book_keys)
-        # Per (book, shape) weights, then two dense products over the block's dates.
-        w_coupon = np.zeros((len(uniques), len(shapes)))
-        w_face = np.zeros((len(uniques), len(shapes)))
-        np.add.at(w_coupon, (codes, shape_of), cells_pdf["_c"].to_numpy(dtype=np.float64))
-        np.add.at(w_face, (codes, shape_of), cells_pdf["_n"].to_numpy(dtype=np.float64))
-        sums = w_coupon @ a + w_face @ v
+        # Each book meets only the shapes of its own cells.
+        order = np.argsort(codes, kind="stable")
+        ends = np.cumsum(np.bincount(codes, minlength=len(uniques)))
+        w_coupon, w_face = (cells_pdf[c].to_numpy(dtype=np.float64) for c in ("_c", "_n"))
+        sums = np.empty((len(uniques), len(rates)))
+        for book, own in enumerate(np.split(order, ends[:-1])):
+            sums[book] = w_coupon[own] @ a[shape_of[own]] + w_face[own] @ v[shape_of[own]]
         n_books, n_dates = sums.shape
         return pd.DataFrame(
             {
@@ -188,22 +140,26 @@ def historical_shift_pnl(
 ) -> DataFrame:
     """P&L per (book_id, curve_id, obs_date) of repricing under each past day's move.
 
-    The cell decomposition of the module notes, computed as a blocked matrix
-    product: Spark groups the shifted curves by (curve, block of ``block_days``
-    calendar days, chunk) and the cells by (curve, block, chunk), where a
-    curve's cells are hashed into chunks of at most about ``chunk_cells``, so
-    no group grows with the book however hot a curve is. A NumPy kernel prices
-    each group densely; Spark then sums the chunks of each (book, curve, date).
+    The cell decomposition of the module notes, computed in blocks: Spark groups
+    the shifted curves by (curve, block of ``block_days`` calendar days, chunk)
+    and the cells by (curve, block, chunk). A book's cells on a curve stay in one
+    chunk, or are split into pieces of about ``chunk_cells`` if they are more, and
+    the pieces are hashed into chunks of about that size, so no group grows with
+    the book however hot a curve is. A NumPy kernel prices the shapes of each
+    group once and sums each book's own cells; Spark then adds up the pieces.
     ``n_positions`` counts the book's valid positions on the curve.
     """
     from pyspark.sql import types as T
 
     cells, books = _cells_and_books(priced)
-    chunks = cells.groupBy("curve_id").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk_cells))).cast("int").alias("_k")
-    )
-    cells = join_small_side(cells, chunks, ["curve_id"], "inner", salt_by=["book_id", *CELL]).withColumn(
-        "_chunk", F.pmod(F.xxhash64("book_id", "maturity_years", "payments_per_year"), F.col("_k")).cast("int")
+    cells = cells.withColumns({"book_id": F.coalesce("book_id", F.lit(0)), "book_is_null": F.col("book_id").isNull()})
+    per_book = cells.groupBy("curve_id", "book_id", "book_is_null").agg(F.count(F.lit(1)).alias("_cells"))
+    parts = lambda n: F.greatest(F.lit(1), F.ceil(n / F.lit(chunk_cells))).cast("int")
+    chunks = per_book.groupBy("curve_id").agg(parts(F.sum("_cells")).alias("_k"))
+    pieces = per_book.join(chunks, "curve_id").withColumn("_pieces", parts(F.col("_cells"))).drop("_cells")
+    piece = F.pmod(F.xxhash64("maturity_years", "payments_per_year"), F.col("_pieces"))
+    cells = join_small_side(cells, pieces, ["curve_id", "book_id", "book_is_null"], "inner", salt_by=["book_id", *CELL]).withColumn(
+        "_chunk", F.pmod(F.xxhash64("book_id", "book_is_null", piece), F.col("_k")).cast("int")
     )
     day = F.datediff(F.col("obs_date"), F.lit("1970-01-01").cast("date"))
     curves = historical_curves(base.drop("as_of"), changes).withColumn(
@@ -211,8 +167,7 @@ def historical_shift_pnl(
     )
     blocks = changes.select("curve_id", F.floor(day / F.lit(block_days)).cast("int").alias("_block")).distinct()
     cells = join_small_side(cells, blocks, ["curve_id"], "inner", salt_by=["book_id", *CELL]).select(
-        "curve_id", "_block", "_chunk", F.coalesce(F.col("book_id"), F.lit(0)).alias("book_id"),
-        F.col("book_id").isNull().alias("book_is_null"), "maturity_years", "payments_per_year", "_c", "_n",
+        "curve_id", "_block", "_chunk", "book_id", "book_is_null", "maturity_years", "payments_per_year", "_c", "_n",
     )
     curves = join_small_side(curves, chunks, ["curve_id"], "inner", salt_by=["curve_id", "obs_date"]).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_chunk")

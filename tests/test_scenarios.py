@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from curvewise.grid import TENORS, WIDE_COLS
+from curvewise.functions import annuity_and_discount, coupon_periods, interpolate_rate
+from curvewise.grid import TENOR_YEARS, TENORS, WIDE_COLS
 from curvewise.operators import history, scenarios, shocks, valuation
 from curvewise.operators.joins import join_small_side
 from tests.helpers import SAMPLE_CURVE_PCT, positions, wide_curve
@@ -122,6 +123,16 @@ def _brute_force_history(book: pd.DataFrame, base: dict, changes: pd.DataFrame)
     return df.groupby(["book_id", "curve_id", "obs_date"], dropna=False).agg(n=("pnl", "size"), total=("pnl", "sum")).reset_index()
 
 
+def _joined_history(book, base, changes):
+    """Every position on every shifted curve by a plain join, summed per book and date."""
+    shifted = history.historical_curves(base.drop("as_of"), changes)
+    m = F.col("payments_per_year")
+    rate = interpolate_rate(F.col("maturity_years"), [F.col(c) / 100 for c in WIDE_COLS], TENOR_YEARS)
+    annuity, discount = annuity_and_discount(rate, coupon_periods(F.col("maturity_years"), m), m)
+    value = F.col("notional") * (F.col("coupon_rate") / m * annuity + discount)
+    return book.join(shifted, "curve_id").groupBy("book_id", "curve_id", "obs_date").agg(F.sum(value - F.col("bond_price")).alias("total_pnl"))
+
+
 def test_historical_shift_pnl_matches_full_repricing(spark):
     base = wide_curve(spark, "UST", SAMPLE_CURVE_PCT)
     rows = [
@@ -135,7 +146,7 @@ def test_historical_shift_pnl_matches_full_repricing(spark):
     ch_rows.append(("UST", dt.date(2024, 3, 1), *[-SAMPLE_CURVE_PCT[i] * 0 - 0.0 for i in range(9)]))
     changes = spark.createDataFrame(ch_rows, "curve_id string, obs_date date, " + ", ".join(f"{c} double" for c in WIDE_COLS))
     got = history.historical_shift_pnl(book, base, changes, block_days=9, chunk_cells=2).toPandas()
-    joined = history.historical_shift_pnl_joined(book, base, changes).toPandas()
+    joined = _joined_history(book, base, changes).toPandas()
     check = got.merge(joined, on=["book_id", "curve_id", "obs_date"], how="outer", indicator=True)
     assert (check._merge == "both").all()
     np.testing.assert_allclose(check.total_pnl_x, check.total_pnl_y, rtol=1e-9, atol=1e-6)
