@@ -1,6 +1,6 @@
 """The main text of web pages, by agreement among the pages of a host.
 
-Every page names the container that holds most of its readable text, as a path of tags and classes without
+Every page names the lowest container that holds all text of its article, as a path of tags and classes without
 numbers. The pages of a host vote on these paths, and the paths that win say where to read on all of its pages, so
 that a page whose own text is short or unusual is read in the right place too.
 """
@@ -8,8 +8,9 @@ that a page whose own text is short or unusual is read in the right place too.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from curvewise.llm.staging import measured
 
 #: Share of a host's pages that must name a path for it to win; so a host has ten of them at most.
 MIN_VOTES = 0.1
-#: Share of a page's readable text that its container holds at least.
+#: Share of a page's text, links left out, that counts as most of it.
 MOST = 0.7
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -38,20 +39,38 @@ _ASIDE_WORDS = re.compile(
     r"menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|"
     r"social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I,
 )
+#: How notices begin that stand below the articles of a site.
+_NOTICE = re.compile(r"\s*(?:©|\(c\)|copyright\b|all rights reserved)", re.I)
 
 
-def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """(container path, text) of every readable block in page order, without what surrounds articles."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+class Block(NamedTuple):
+    """A readable block of a page."""
+
+    path: tuple[str, ...]
+    text: str
+    inside: bool  # in an <article> or <main>
+    title: bool  # an <h1>
+    linked: bool  # most of it is links
+
+
+def page_blocks(html: str) -> list[Block]:
+    """Every readable block in page order, without what surrounds articles."""
+    blocks: list[Block] = []
     stack: list[tuple[str, str, bool]] = []  # tag, step of the path, whether it is out of the article
     text: list[str] = []
+    title = link = False
+    link_chars = 0
 
     def end_block() -> None:
+        nonlocal link_chars
         if text:
-            joined = " ".join(unescape("".join(text)).split())
+            raw = "".join(text)
+            joined = " ".join(unescape(raw).split())
             if joined and not (stack and stack[-1][2]):
-                blocks.append((tuple(step for _, step, _ in stack), joined))
+                inside = any(t in ("article", "main") for t, _, _ in stack)
+                blocks.append(Block(tuple(step for _, step, _ in stack), joined, inside, title, 2 * link_chars > len(raw)))
             text.clear()
+        link_chars = 0
 
     at = 0
     while at < len(html):
@@ -60,6 +79,8 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             text.append(html[at:])
             break
         text.append(html[at : found.start()])
+        if link:
+            link_chars += found.start() - at
         at = found.end()
         if not found[2]:
             continue
@@ -70,8 +91,11 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             at = close + 1 if close >= 0 else len(html)
         elif tag == "br":
             text.append(" ")
+        elif tag == "a":
+            link = not closing and "href" in found[3].lower()
         elif tag in _TEXT_BLOCKS:
             end_block()
+            title = tag == "h1" and not closing
         elif tag in _CONTAINERS:
             end_block()
             if not closing:
@@ -88,24 +112,27 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
-def best_path(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...] | None:
-    """The deepest container with most of the readable text; None for a page without text."""
-    sizes: Counter[tuple[str, ...]] = Counter()
-    for path, text in blocks:
-        for depth in range(len(path) + 1):
-            sizes[path[:depth]] += len(text)
-    enough = [p for p, n in sizes.items() if n >= MOST * sizes[()]]
-    return max(enough, key=len) if enough else None
+def best_path(blocks: list[Block]) -> tuple[str, ...] | None:
+    """The lowest container that holds all text of the article; None for a page without text.
+
+    If most of the text stands in <article> or <main>, that is the article, with the title if it stands outside.
+    Else it is all text but links and copyright notices.
+    """
+    prose = [b for b in blocks if not b.linked and not _NOTICE.match(b.text)] or blocks
+    inside = [b for b in blocks if b.inside]
+    if inside and sum(len(b.text) for b in prose if b.inside) >= MOST * sum(len(b.text) for b in prose):
+        prose = inside if any(b.title for b in inside) else [b for b in blocks if b.inside or b.title]
+    return tuple(commonprefix([b.path for b in prose])) if prose else None
 
 
 def read_text(html: str, winners: list[str]) -> str:
     """The text under the first winning path that the page has, else under its own best one."""
     blocks = page_blocks(html)
     for winner in [tuple(w.split(" > ")) if w else () for w in winners]:
-        if inside := [t for path, t in blocks if path[: len(winner)] == winner]:
+        if inside := [b.text for b in blocks if b.path[: len(winner)] == winner]:
             return "\n".join(inside)
     own = best_path(blocks) or ()
-    return "\n".join(t for path, t in blocks if path[: len(own)] == own)
+    return "\n".join(b.text for b in blocks if b.path[: len(own)] == own)
 
 
 def url_host(url: str | Column) -> Column:
