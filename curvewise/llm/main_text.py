@@ -1,8 +1,8 @@
 """The main text of web pages, by agreement among the pages of a host.
 
 Every page names the lowest container that holds all text of its article, as a path of tags and classes without
-numbers. The pages of a host vote on these paths, and the paths that win say where to read on all of its pages, so
-that a page whose own text is short or unusual is read in the right place too.
+numbers. The pages of a host vote on these paths. A page is read from the path with most votes that holds its whole
+article, so lists of links that belong to the articles of a host are read on all of its pages.
 """
 
 from __future__ import annotations
@@ -126,13 +126,12 @@ def best_path(blocks: list[Block]) -> tuple[str, ...] | None:
 
 
 def read_text(html: str, winners: list[str]) -> str:
-    """The text under the first winning path that the page has, else under its own best one."""
+    """The text under the first winning path that holds the page's whole article, else under its own best one."""
     blocks = page_blocks(html)
-    for winner in [tuple(w.split(" > ")) if w else () for w in winners]:
-        if inside := [b.text for b in blocks if b.path[: len(winner)] == winner]:
-            return "\n".join(inside)
     own = best_path(blocks) or ()
-    return "\n".join(b.text for b in blocks if b.path[: len(own)] == own)
+    paths = [tuple(w.split(" > ")) if w else () for w in winners]
+    path = next((p for p in paths if own[: len(p)] == p), own)
+    return "\n".join(b.text for b in blocks if b.path[: len(path)] == path)
 
 
 def url_host(url: str | Column) -> Column:
@@ -160,6 +159,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     votes = measured(votes, "path-votes")
     totals = votes.groupBy("host").agg(F.sum("n").alias("total")).withColumnRenamed("host", "of")
     winners = votes.join(totals, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") >= MIN_VOTES * F.col("total"))
-    winners = winners.groupBy("host").agg(F.transform(F.reverse(F.array_sort(F.collect_list(F.struct("n", "path")))), lambda w: w["path"]).alias("_paths"))
+    winners = winners.groupBy("host").agg(F.transform(F.array_sort(F.collect_list(F.struct(-F.col("n"), "path"))), lambda w: w["path"]).alias("_paths"))
     winners = measured(winners, "winning-paths").withColumnRenamed("host", "_host")
     return pages.join(winners, url_host("url").eqNullSafe(F.col("_host")), "left").withColumn("text", read("html", "_paths")).drop("html", "_host", "_paths")
