@@ -8,7 +8,9 @@ article, so lists of links that belong to the articles of a host are read on all
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html import unescape
+from math import inf
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -39,6 +41,8 @@ _ASIDE_WORDS = re.compile(
     r"menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|"
     r"social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I,
 )
+#: Readers' texts, which can be longer than the article above them.
+_COMMENTS = re.compile(r"comment|disqus|replies|respond", re.I)
 #: How notices begin that stand below the articles of a site.
 _NOTICE = re.compile(r"\s*(?:©|\(c\)|copyright\b|all rights reserved)", re.I)
 
@@ -53,10 +57,46 @@ class Block(NamedTuple):
     linked: bool  # most of it is links
 
 
+@dataclass
+class _Area:
+    """What a container marked as beside the article holds; the first one is the page without such containers."""
+
+    parent: int
+    wraps: bool = False  # its marks also suit a wrapper of the page, as in "has-sidebar"
+    inside: bool = False  # in an <article> or <main>
+    chars: int = 0  # of text that is no link, without areas within
+    total: int = 0  # the same with areas within
+    article: float = 0  # of its largest <article>, with areas within; a <main> counts as larger than any
+    largest: float = 0  # the same for articles in areas within too
+    articles: int = 0  # the part of ``chars`` in <article> or <main>
+
+
+def _readable_areas(areas: list[_Area]) -> set[int]:
+    """The page itself, and the marked containers that hold its article rather than stand beside it.
+
+    The largest come first. Each must hold a <main>, an <article> larger than all that is readable without it, or,
+    if its marks suit a wrapper and no <article> is found outside, most of the text.
+    """
+    for area in reversed(areas[1:]):
+        area.largest = max(area.largest, area.article)
+        areas[area.parent].total += area.total
+        areas[area.parent].largest = max(areas[area.parent].largest, area.largest)
+    readable, chars, articles, article = {0}, areas[0].chars, areas[0].articles, areas[0].article
+    for i in sorted(range(1, len(areas)), key=lambda i: -areas[i].total):
+        area = areas[i]
+        most = area.wraps and (area.inside or not articles) and area.total >= MOST * (area.total + chars)
+        if area.total and area.parent in readable and (area.largest > max(chars, article) or most):
+            readable.add(i)
+            chars, articles, article = chars + area.chars, articles + area.articles, max(article, area.article)
+    return readable
+
+
 def page_blocks(html: str) -> list[Block]:
     """Every readable block in page order, without what surrounds articles."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, step of the path, whether it is out of the article
+    blocks: list[tuple[int, Block]] = []
+    areas = [_Area(-1)]
+    articles: list[list[int]] = []  # area, characters, whether it is a <main>, the article around it
+    stack: list[tuple[str, str, int, int]] = []  # tag, step of the path, area, article
     text: list[str] = []
     title = link = False
     link_chars = 0
@@ -66,9 +106,16 @@ def page_blocks(html: str) -> list[Block]:
         if text:
             raw = "".join(text)
             joined = " ".join(unescape(raw).split())
-            if joined and not (stack and stack[-1][2]):
-                inside = any(t in ("article", "main") for t, _, _ in stack)
-                blocks.append(Block(tuple(step for _, step, _ in stack), joined, inside, title, 2 * link_chars > len(raw)))
+            if joined:
+                _, _, area, article = stack[-1] if stack else ("", "", 0, -1)
+                linked = 2 * link_chars > len(raw)
+                blocks.append((area, Block(tuple(s[1] for s in stack), joined, article >= 0, title, linked)))
+                if not linked:
+                    areas[area].chars += len(joined)
+                    areas[area].total += len(joined)
+                    if article >= 0:
+                        areas[area].articles += len(joined)
+                        articles[article][1] += len(joined)
             text.clear()
         link_chars = 0
 
@@ -100,16 +147,27 @@ def page_blocks(html: str) -> list[Block]:
             end_block()
             if not closing:
                 names = " ".join(a or b or c for a, b, c in _CLASS.findall(found[3]))
-                inside = any(t in ("article", "main") for t, _, _ in stack)
-                out = bool(stack and stack[-1][2]) or (tag in _ASIDE_TAGS and not (tag == "header" and inside)) or (
-                    tag not in ("html", "body", "article", "main") and bool(_ASIDE_WORDS.search(names)))
+                _, _, area, article = stack[-1] if stack else ("", "", 0, -1)
+                by_tag = tag in _ASIDE_TAGS and not (tag == "header" and article >= 0)
+                if by_tag or (tag not in ("html", "body", "article", "main") and _ASIDE_WORDS.search(names)):
+                    named = _COMMENTS.search(names) or any(_ASIDE_WORDS.fullmatch(n) for n in names.split())
+                    areas.append(_Area(area, not named and (not by_tag or tag in ("form", "head")), article >= 0))
+                    area = len(areas) - 1
+                if tag in ("article", "main"):
+                    articles.append([area, 0, tag == "main", article])
+                    article = len(articles) - 1
                 step = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).lower().split()))])
-                stack.append((tag, step, out))
-            elif any(t == tag for t, _, _ in stack):
+                stack.append((tag, step, area, article))
+            elif any(s[0] == tag for s in stack):
                 while stack.pop()[0] != tag:
                     pass
     end_block()
-    return blocks
+    for area, chars, main, around in reversed(articles):
+        if around >= 0:
+            articles[around][1] += chars
+        areas[area].article = max(areas[area].article, inf if main and chars else chars)
+    readable = _readable_areas(areas)
+    return [block for area, block in blocks if area in readable]
 
 
 def best_path(blocks: list[Block]) -> tuple[str, ...] | None:
