@@ -99,6 +99,17 @@ def test_lines_of_many_pages_go(spark):
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_near_copies_count_as_one_page(spark):
+    article = [" ".join(invented(i, 8)) for i in range(12)]
+    copies = ["\n".join(["Menu", *article[: i % 12], f"changed line {i}", *article[i % 12 + 1 :]]) for i in range(40)]
+    smaller = ["\n".join(["Menu", *(" ".join(invented(100 + j, 8)) for j in range(9)), f"end {i}"]) for i in range(11)]
+    others = ["\n".join(["Menu", *(" ".join(invented(1000 + 10 * i + j, 8)) for j in range(5))]) for i in range(69)]
+    texts = copies + smaller + others
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(docs).collect()}
+    assert got == {i: t.removeprefix("Menu\n") for i, t in enumerate(texts)}
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(4)
     x = rng.integers(-20, 20, (400, 6))
