@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from curvewise.llm.bpe import encode_documents, read_tokenizer
 from curvewise.llm.decontamination import without_leaks
 from curvewise.llm.line_dedup import drop_boilerplate_lines
-from curvewise.llm.near_duplicates import near_duplicate_groups
-from curvewise.llm.staging import stage
+from curvewise.llm.near_duplicates import near_duplicate_texts
+from curvewise.llm.staging import stage, text_key
 from curvewise.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -31,12 +31,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that share 80 of 100 five-word shingles, the one with the smallest doc_id stays.
 
-    Rows without a doc_id can't be told apart and all stay, as do documents without words.
+    Rows without a doc_id can't be told apart and all stay, as do documents without words. Different texts under one
+    doc_id are different documents.
     """
-    groups = near_duplicate_groups(docs, 5, 80)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
-    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    groups = near_duplicate_texts(docs, 5, 80)
+    later = groups.where("doc_id <> component_id or text_key <> first_key").select("doc_id", "text_key").distinct()
+    kept = docs.withColumn("text_key", text_key("text")).join(later, ["doc_id", "text_key"], "left_anti")
+    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id", "text_key"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

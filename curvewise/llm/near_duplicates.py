@@ -43,6 +43,14 @@ def near_duplicate_groups(docs: DataFrame, width: int, percent: int) -> DataFram
     link with nothing. A repeated row comes back as often as it is given. Rows whose doc_id is NULL take part;
     their component_id is NULL if no row of the group has a doc_id. An empty table gives an empty result.
     """
+    return near_duplicate_texts(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``near_duplicate_groups`` with the ``text_key`` of each row, and ``first_key``, that of its group's first row.
+
+    The first row has the smallest doc_id, and the smallest text_key if several texts have that doc_id.
+    """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key("text").alias("text_key"), "text")
     profile = stage(docs.mapInArrow(lambda batches: _profiles(batches, width), _PROFILE), "shingle-sets")
@@ -64,9 +72,12 @@ def near_duplicate_groups(docs: DataFrame, width: int, percent: int) -> DataFram
     inside = links.where("not cut").select("node", "root")
     groups = inside.union(components(links.where("cut").select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
-    rows = rows.join(measured(groups, "groups"), rows.set_id == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("set_id"))
-    first = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(measured(first, "smallest-ids"), "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = rows.join(measured(groups, "groups"), rows.set_id == F.col("node"), "left").select("doc_id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("set_id"))
+    one = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key")))
+    first = rows.where("set_id is not null").groupBy("set_id").agg(one.alias("one"), F.count("*").alias("n")).where("n > 1")
+    first = first.select("set_id", F.col("one.doc_id").alias("component_id"), F.col("one.text_key").alias("first_key"))
+    rows = rows.join(measured(first, "smallest-ids"), "set_id", "left")
+    return rows.select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("first_key", "text_key").alias("first_key"))
 
 
 def _profiles(batches, width: int):

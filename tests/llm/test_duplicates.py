@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from curvewise.llm import near_duplicates
 from curvewise.llm.decontamination import benchmark_leaks, longest_alike, without_leaks
 from curvewise.llm.line_dedup import drop_boilerplate_lines
@@ -60,6 +61,15 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, width, percent, block
     assert got == groups_by_brute_force(rows, width, percent)
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    one, two, three = (" ".join(invented(i, 60)) for i in range(3))
+    rows = [(1, one), (5, one + " end"), (5, two), (5, two), (5, three), (6, three + " end"), (5, three + " more"), (None, "x"), (7, "")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    left = [t for i, t in kept if i == 5]
+    assert len(left) == 2 and two in left and len({three, three + " more"} & set(left)) == 1
+    assert sorted((tuple(r) for r in kept if r["doc_id"] != 5), key=str) == [(1, one), (7, ""), (None, "x")]
+
+
 def test_no_documents_no_groups(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string"), 3, 90).count() == 0
 
