@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes out lines that a source repeats on more than a tenth of its pages; every document stays."""
+    """Takes out lines that a source repeats on more than a tenth of its pages, and on five at least; every document stays."""
     return drop_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from curvewise.llm.staging import measured, stage, text_key
 
-#: Lines are dropped above this share of a site's pages, and on this many pages at least.
+#: Lines are dropped above this share of a site's pages, and on this many pages at least. So a site of fewer pages
+#: keeps all its lines. A group of near copies can count as a few pages, which must not be enough to drop its text.
 MAX_SHARE = 0.1
 MIN_PAGES = 5
 #: Share of a page's text that near copies have in common.
@@ -20,7 +21,7 @@ def _line_key(line: Column) -> Column:
 
 
 def site_boilerplate(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(site, lines): keys of the lines that more than ``max_share`` of the site's pages hold.
+    """(site, lines): keys of the lines that more than ``max_share`` of the site's pages hold, and ``min_pages`` at least.
 
     Copies of a page count as one page, else a page delivered often would lose all of its own text. So do near
     copies: pages that have ``NEAR`` of their text in lines that are found too often, until no more of them are found.
