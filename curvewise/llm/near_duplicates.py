@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from curvewise.llm.graph import components
 from curvewise.llm.staging import measured, stage, text_key
-from curvewise.llm.words import hash_words, mix, shingle_sets
+from curvewise.llm.words import hash_words, mix, shingle_sets, slices, table_shingle_sets
 
 #: Counters of the table that orders shingles from rare to common. Any table gives right results.
 COUNTERS = 1 << 20
@@ -68,7 +68,7 @@ def near_duplicate_texts(docs: DataFrame, width: int, percent: int) -> DataFrame
 
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles")).alias("one"))
     members = stage(blocks.join(sets, blocks.node == sets.set_id).select("set_id", "root", "one.*"), "blocks")
-    links = _products(docs, members, width, percent)
+    links = compare_blocks(docs, members, width, percent)
     inside = links.where("not cut").select("node", "root")
     groups = inside.union(components(links.where("cut").select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
@@ -83,13 +83,13 @@ def near_duplicate_texts(docs: DataFrame, width: int, percent: int) -> DataFrame
 def _profiles(batches, width: int):
     """A row for each document, and at the end the counts of all shingles met, in chunks."""
     counts = np.zeros(COUNTERS, np.uint32)
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         sets = shingle_sets(hash_words(batch["text"]), width)
         for some in sets:
             np.add.at(counts, some & np.uint64(COUNTERS - 1), 1)
         yield _profile_rows(
             len(sets), doc_id=batch["doc_id"], text_key=batch["text_key"], n_shingles=pa.array([len(s) for s in sets], pa.int64()),
-            set_id=pa.array([_set_id(s) for s in sets], pa.int64()),
+            set_id=pa.array([set_fingerprint(s) for s in sets], pa.int64()),
         )
     for i, part in enumerate(np.split(counts, COUNTERS // CHUNK)):
         if part.any():
@@ -101,7 +101,7 @@ def _profile_rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns[k] if k in columns else pa.nulls(n, kind) for k, kind in kinds.items()], names=list(kinds))
 
 
-def _set_id(shingles: np.ndarray) -> int | None:
+def set_fingerprint(shingles: np.ndarray) -> int | None:
     """A 64-bit fingerprint of the set."""
     if not len(shingles):
         return None
@@ -140,10 +140,10 @@ def _rare_columns(batches, width: int, percent: int, counts: np.ndarray):
     Sizes fall into bands whose ends are a factor of 2 apart; a set near the upper end also enters the next band.
     """
     met: set[int] = set()
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         columns, owners, bands_of, least_of = [], [], [], []
         for shingles in shingle_sets(hash_words(batch["text"]), width):
-            set_id = _set_id(shingles)
+            set_id = set_fingerprint(shingles)
             if set_id is None or set_id in met:
                 continue
             met.add(set_id)
@@ -164,7 +164,7 @@ def _rare_columns(batches, width: int, percent: int, counts: np.ndarray):
             yield pa.RecordBatch.from_arrays(arrays, names=["column", "set_id", "band", "least"])
 
 
-def _products(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+def compare_blocks(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root, cut) links that span the groups found in each task; ``cut``: the block has several tasks."""
     sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     sizes = sizes.withColumn("parts", F.greatest(F.ceil(F.col("n") / BLOCK_ROWS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int"))
@@ -182,7 +182,7 @@ def _products(docs: DataFrame, members: DataFrame, width: int, percent: int) ->
     texts = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.first("at").alias("at")).select("text", F.explode("at").alias("at")).select("text", "at.*")
 
     def linked(table: pa.Table) -> pa.Table:
-        sets = {_set_id(s): s for s in shingle_sets(hash_words(table["text"]), width)}
+        sets = {set_fingerprint(s): s for s in table_shingle_sets(table, width)}
         ids = np.array(sorted(sets), np.int64)
         root = ids[linked_rows([sets[i] for i in ids.tolist()], percent)]
         return pa.table({"node": ids, "root": root, "cut": pa.array([table["cut"][0].as_py()] * len(ids), pa.bool_())})

@@ -11,6 +11,7 @@ from curvewise.llm.decontamination import benchmark_leaks
 from curvewise.llm.labelled import held_out
 from curvewise.llm.line_dedup import drop_boilerplate_lines
 from curvewise.llm.main_text import extract_main_text
+from curvewise.llm.min_hash import min_hash_groups
 from curvewise.llm.near_duplicates import near_duplicate_groups
 from curvewise.llm.token_files import read_token_files, write_token_files
 from curvewise.llm.top_vectors import top_by_inner_product
@@ -82,3 +83,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats on more than a tenth of its pages, and on five at least."""
     return drop_boilerplate_lines(_table(spark, data_dir, "documents"))
+
+
+def min_hash_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups from signatures: 80 of 100 four-word shingles in common, and the document kept of each."""
+    return min_hash_groups(_table(spark, data_dir, "documents"), 4, 80)

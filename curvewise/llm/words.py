@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at once; bounds the memory of the intermediate arrays.
 PIECE = 1 << 18
+#: Bytes of text whose words a task holds at a time.
+SLICE = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -32,6 +36,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def slices(batch: pa.RecordBatch, limit: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``limit`` bytes of text, so that memory doesn't grow with the batch.
+
+    A text is never cut; an empty batch gives one empty part.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    for low, high in zip(cuts, cuts[1:]):
+        yield batch.slice(low, high - low)
+
+
 @dataclass(frozen=True)
 class Words:
     """Word hashes of all rows, end to end; row ``i`` has ``hashes[first[i]:first[i + 1]]``."""
@@ -121,3 +137,9 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
+
+
+def table_shingle_sets(table: pa.Table, width: int) -> list[np.ndarray]:
+    """``shingle_sets`` of the table's texts, hashed slice by slice."""
+    batches = (part for batch in table.select(["text"]).to_batches() for part in slices(batch))
+    return [found for part in batches for found in shingle_sets(hash_words(part["text"]), width)]
