@@ -9,6 +9,7 @@ from curvewise.llm import quality, toxicity
 from curvewise.llm.bpe import decode_documents, encode_documents, read_tokenizer
 from curvewise.llm.decontamination import benchmark_leaks
 from curvewise.llm.labelled import held_out
+from curvewise.llm.lexical_search import top_documents
 from curvewise.llm.line_dedup import drop_boilerplate_lines
 from curvewise.llm.main_text import extract_main_text
 from curvewise.llm.min_hash import min_hash_groups
@@ -88,3 +89,8 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def min_hash_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups from signatures: 80 of 100 four-word shingles in common, and the document kept of each."""
     return min_hash_groups(_table(spark, data_dir, "documents"), 4, 80)
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return top_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
