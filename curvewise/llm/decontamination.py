@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvewise.llm.hash_filter import hash_filter, passes
 from curvewise.llm.staging import measured, stage, text_key
 from curvewise.llm.words import _FACTORS, hash_words, mix
 
@@ -20,7 +21,6 @@ MASKS = ("11011001", "10110011", "11101001", "10010111")
 SPAN = 8
 #: Bits of the filter that keeps most seeds of clean text from being shuffled: 2 MB, whatever the input.
 FILTER_BITS = 1 << 24
-BITMAP_BITS = 32768  # of one value of Spark's bitmap functions
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, percent: int = 80) -> DataFrame:
@@ -47,7 +47,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_words: int, percent:
     texts = docs.where("text is not null").select(text_key("text").alias("text_key"), "text")
     items = stage(benchmark.where("text is not null").select("item_id", "text").distinct().mapInArrow(_item_words, "item_id long, words array<long>"), "benchmark-words")
     seeds = stage(items.select(F.monotonically_increasing_id().alias("item"), "item_id", "words").mapInArrow(_item_seeds, "seed long, at int, item long, item_id long, words array<long>"), "benchmark-seeds")
-    bits = docs.sparkSession.sparkContext.broadcast(_filter(seeds))
+    bits = docs.sparkSession.sparkContext.broadcast(hash_filter(seeds, "seed", FILTER_BITS))
 
     hits = texts.mapInArrow(lambda batches: _document_seeds(batches, bits.value), "seed long, text_key binary, place long")
     lined_up = hits.join(measured(seeds.select("seed", "at", "item"), "seeds"), "seed").select("text_key", "item", (F.col("place") - F.col("at")).alias("shift")).distinct()
@@ -90,16 +90,6 @@ def _item_seeds(batches):
             ], names=["seed", "at", "item", "item_id", "words"])
 
 
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """One bit for each possible low end of a seed: set where a benchmark seed has it."""
-    low = seeds.where("seed is not null").select(F.pmod("seed", F.lit(FILTER_BITS)).alias("bit"))
-    parts = low.groupBy(F.floor(F.col("bit") / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS).alias("bits"))
-    bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-    for row in parts.collect():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
-
-
 def _document_seeds(batches, bits: np.ndarray):
     met: set[bytes] = set()
     for batch in batches:
@@ -108,8 +98,7 @@ def _document_seeds(batches, bits: np.ndarray):
         words = hash_words(batch["text"], punctuation=False)
         for mask in MASKS:
             seeds = _seeds(words.hashes, mask)
-            low = seeds & np.uint64(FILTER_BITS - 1)
-            at = np.flatnonzero(bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
+            at = np.flatnonzero(passes(bits, seeds))
             row = np.searchsorted(words.first, at, side="right") - 1
             inside = at + SPAN <= words.first[row + 1]
             at, row = at[inside], row[inside]

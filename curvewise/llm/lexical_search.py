@@ -98,8 +98,9 @@ def _ranked(docs: DataFrame, block: list[Row], queries: DataFrame, k: int) -> Da
     for term, held in counts.items():
         weights[term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held + 1)))
     weights = context.broadcast(weights)
+    cells = CELLS
     best = docs.where("doc_id is not null").mapInArrow(
-        lambda batches: _best(batches, terms.value, weights.value, n_docs, n_words, k), "item int, doc_id long, score long"
+        lambda batches: _best(batches, terms.value, weights.value, n_docs, n_words, k, cells), "item int, doc_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
     names = docs.sparkSession.createDataFrame(list(enumerate(terms.value.item_ids)), f"item int, item_id {queries.schema['item_id'].dataType.simpleString()}")
@@ -120,14 +121,14 @@ def _counts(batches, queries: QueryTerms):
     )
 
 
-def _best(batches, queries: QueryTerms, weights: np.ndarray, n_docs: int, n_words: int, k: int):
+def _best(batches, queries: QueryTerms, weights: np.ndarray, n_docs: int, n_words: int, k: int, cells: int):
     """The ``k`` best documents of the task for each query."""
     n_items = len(queries.item_ids)
     kept = np.zeros((3, 0), np.int64)  # query, document, score
     least = np.ones(n_items, np.int64)  # scores below it can't be among the best
     for batch in (part for whole in batches for part in slices(whole)):
         texts, ids = batch["text"].to_pylist(), batch["doc_id"].to_numpy()
-        for low in range(0, len(texts), step := max(1, CELLS // max(n_items, 1))):
+        for low in range(0, len(texts), step := max(1, cells // max(n_items, 1))):
             sizes, doc, term, count = queries.occurrences(texts[low : low + step])
             length = np.array([75 + 25 * n * n_docs // max(n_words, 1) for n in sizes.tolist()], np.int64)
             value = weights[term] * (1_000_000_000 * count // (1000 * count + 12 * length[doc]))
@@ -137,7 +138,7 @@ def _best(batches, queries: QueryTerms, weights: np.ndarray, n_docs: int, n_word
             np.add.at(scores, (np.repeat(doc, holders), queries.items[at]), np.repeat(value, holders) * queries.repeats[at])
             doc, item = np.nonzero(scores >= least)
             kept = np.hstack([kept, [item, ids[low : low + step][doc], scores[doc, item]]])
-            if kept.shape[1] > 2 * k * n_items + CELLS // 8:
+            if kept.shape[1] > 2 * k * n_items + cells // 8:
                 kept, least = _first(kept, n_items, k)
     kept, _ = _first(kept, n_items, k)
     yield pa.RecordBatch.from_arrays([pa.array(kept[0], pa.int32()), pa.array(kept[1]), pa.array(kept[2])], names=["item", "doc_id", "score"])

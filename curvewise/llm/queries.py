@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvewise.llm import quality, toxicity
 from curvewise.llm.bpe import decode_documents, encode_documents, read_tokenizer
+from curvewise.llm.collocations import top_collocations
 from curvewise.llm.decontamination import benchmark_leaks
 from curvewise.llm.labelled import held_out
 from curvewise.llm.lexical_search import top_documents
@@ -94,3 +95,8 @@ def min_hash_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents that share most with each benchmark item."""
     return top_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand strongest phrases of each language."""
+    return top_collocations(_table(spark, data_dir, "documents"))
