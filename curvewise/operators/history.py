@@ -21,7 +21,10 @@ position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left, insort
+from math import floor
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewise.functions import annuity_and_discount, bond_dv01, coupon_periods, interpolate_rate
@@ -32,6 +35,10 @@ from curvewise.operators.shocks import exact_percentiles
 CELL = ("curve_id", "maturity_years", "payments_per_year")
 # Tasks per core for a fan-out stage.
 FAN_OUT_TASKS_PER_CORE = 4
+# Decimals to which two days' P&L must agree to count as equal; sums differ in the last bits from run to run.
+TIE_DECIMALS = 4
+# Change dates behind each forecast of a backtest: about a year.
+BACKTEST_DATES = 250
 
 
 def historical_curves(base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -201,12 +208,15 @@ def historical_var(shift_pnl: DataFrame, q: float = 0.01) -> DataFrame:
         ("book_id", "curve_id"),
         "total_pnl",
         (("p", q),),
-        extra=(F.count(F.lit(1)).alias("n_dates"), F.min(F.struct("_v", "obs_date")).alias("worst")),
+        extra=(
+            F.count(F.lit(1)).alias("n_dates"), F.min("_v").alias("worst_pnl"),
+            F.min(F.struct(F.round("_v", TIE_DECIMALS), "obs_date")).alias("worst"),
+        ),
         carry=("obs_date",),
     )
     return stats.select(
         "book_id", "curve_id", "n_dates", (-F.col("p")).alias("var_99"),
-        F.col("worst._v").alias("worst_pnl"), F.col("worst.obs_date").alias("worst_date"),
+        "worst_pnl", F.col("worst.obs_date").alias("worst_date"),
     )
 
 
@@ -223,6 +233,69 @@ def approx_historical_var(shift_pnl: DataFrame, q: float = 0.01, accuracy: int =
     )
 
 
+def _count_exceptions(n_dates: int, q: float):
+    """Counts the days of one (book, curve) whose loss exceeds the forecast from the ``n_dates`` days before.
+
+    The window's values stay sorted: each day one value leaves it and one enters.
+    """
+    low = floor((n_dates - 1) * q)
+    share = (n_dates - 1) * q - low
+
+    def count(table):
+        import pyarrow as pa
+
+        table = table.sort_by("obs_date")
+        pnl, dates = table["total_pnl"].to_pylist(), table["obs_date"]
+        window, found = sorted(pnl[:n_dates]), []
+        for i in range(n_dates, len(pnl)):
+            high = window[min(low + 1, n_dates - 1)]
+            if window[low] + share * (high - window[low]) - pnl[i] > 0.01:
+                found.append(i)
+            del window[bisect_left(window, pnl[i - n_dates])]
+            insort(window, pnl[i])
+        last = dates[found[-1]].as_py() if found else None
+        rows = {"n_tests": pa.array([len(pnl) - n_dates], pa.int64()), "n_exceptions": pa.array([len(found)], pa.int64()), "last_exception": pa.array([last], pa.date32())}
+        result = pa.table({"book_id": table["book_id"][:1], "curve_id": table["curve_id"][:1], **rows})
+        return result if len(pnl) > n_dates else result[:0]
+
+    return count
+
+
+def backtest_historical_var(shift_pnl: DataFrame, n_dates: int = BACKTEST_DATES, q: float = 0.01) -> DataFrame:
+    """(book_id, curve_id, n_tests, n_exceptions, last_exception): how often the loss exceeded the value at risk.
+
+    Each date is held against the q-percentile of the ``n_dates`` dates just before it; a loss exceeds it by more than a
+    cent. A group is one book's history on one curve, which the calendar bounds. Shorter histories have no row.
+    """
+    return shift_pnl.select("book_id", "curve_id", "obs_date", "total_pnl").groupBy("book_id", "curve_id").applyInArrow(
+        _count_exceptions(n_dates, q), "book_id bigint, curve_id string, n_tests bigint, n_exceptions bigint, last_exception date"
+    )
+
+
+def expected_shortfall_parts(shift_pnl: DataFrame, books: DataFrame, tail: int = 40) -> DataFrame:
+    """(desk, book_id, n_dates, desk_shortfall, book_part): each desk's mean loss on its worst dates, split among its books.
+
+    The tail is one in ``tail`` of the desk's dates, rounded up; 40 gives the 97.5% level. All curves of a book count
+    together. Books without a desk share a NULL desk. The parts of a desk add up to its shortfall.
+    """
+    desks = books.select("book_id", "desk")
+    days = join_small_side(shift_pnl.groupBy("book_id", "obs_date").agg(F.sum("total_pnl").alias("pnl")), desks, ["book_id"], "left", salt_by=["book_id", "obs_date"])
+    totals = days.groupBy("desk", "obs_date").agg(F.sum("pnl").alias("desk_pnl"))
+    ranked = totals.select(
+        "*", F.row_number().over(Window.partitionBy("desk").orderBy("desk_pnl", "obs_date")).alias("_r"),
+        F.count(F.lit(1)).over(Window.partitionBy("desk")).alias("n_dates"),
+    ).withColumn("_tail", F.ceil(F.col("n_dates") / tail))
+    worst = ranked.where(F.col("_r") <= F.col("_tail")).select(F.col("desk").alias("_desk"), F.col("obs_date").alias("_date"))
+    sizes = ranked.groupBy("desk").agg(
+        F.first("n_dates").alias("n_dates"), F.first("_tail").alias("_tail"), (-F.avg(F.when(F.col("_r") <= F.col("_tail"), F.col("desk_pnl")))).alias("desk_shortfall")
+    ).withColumnRenamed("desk", "_of")
+    marked = days.join(worst, days.desk.eqNullSafe(F.col("_desk")) & (days.obs_date == F.col("_date")), "left")
+    lost = marked.groupBy("desk", "book_id").agg(F.sum(F.when(F.col("_date").isNotNull(), F.col("pnl")).otherwise(0.0)).alias("_pnl"))
+    return lost.join(sizes, lost.desk.eqNullSafe(F.col("_of"))).select(
+        "desk", "book_id", "n_dates", "desk_shortfall", (F.lit(0.0) - F.col("_pnl") / F.col("_tail")).alias("book_part")
+    )
+
+
 def book_dv01_history(valid: DataFrame, month_ends: DataFrame) -> DataFrame:
     """DV01 each book's current positions would have carried at every month end.
 

@@ -110,48 +110,37 @@ def approx_percentiles(scores: DataFrame, keys: Sequence[str], value: str,
     )
 
 
-def _shift_rows(loadings: DataFrame, scaling: DataFrame, summary: DataFrame) -> DataFrame:
-    return loadings.join(scaling.select("curve_id", "tenor", "scale_pct"), ["curve_id", "tenor"]).join(
-        summary.select("curve_id", "pc", "std_dev", "hist_min", "hist_max"), ["curve_id", "pc"]
+def _score_shocks(extremes: bool, sigmas: bool) -> Column:
+    """The shock types of a factor, each with the score that it stands for."""
+    shocks = [(shock, F.col("std_dev") * k) for shock, k in SIGMA_SHOCKS] if sigmas else []
+    if extremes:
+        shocks += [(EXTREME_MAX_SHOCK, F.col("hist_max")), (EXTREME_MIN_SHOCK, F.col("hist_min"))]
+    return F.array(*[F.struct(F.lit(shock).alias("shock_type"), score.alias("score")) for shock, score in shocks])
+
+
+def _shifts(loadings: DataFrame, scaling: DataFrame, summary: DataFrame, shocks: Column) -> DataFrame:
+    """``shift_bps = loading * score * scale_pct * 100`` for each shock; the mean change is not added back."""
+    rows = loadings.join(scaling.select("curve_id", "tenor", "scale_pct"), ["curve_id", "tenor"]).join(
+        summary.select("curve_id", "pc", shocks.alias("_shocks")), ["curve_id", "pc"]
+    )
+    return rows.select("curve_id", "pc", "tenor", "loading", "scale_pct", F.inline("_shocks")).select(
+        "curve_id", "pc", "shock_type", "tenor", (F.col("loading") * F.col("score") * F.col("scale_pct") * 100).alias("shift_bps")
     )
 
 
 def sigma_shocks(loadings: DataFrame, scaling: DataFrame, summary: DataFrame) -> DataFrame:
-    """Shifts of +-1 and +-2 score sigmas, in basis points.
-
-    ``shift_bps = loading * (std_dev * k) * scale_pct * 100``; the mean
-    change is not added back, and mirrored shocks are exact negatives.
-    """
-    multiples = F.array(*[F.struct(F.lit(s).alias("shock_type"), F.lit(k).alias("k")) for s, k in SIGMA_SHOCKS])
-    rows = _shift_rows(loadings, scaling, summary).select("*", F.inline(multiples))
-    return rows.select(
-        "curve_id",
-        "pc",
-        "shock_type",
-        "tenor",
-        (F.col("loading") * (F.col("std_dev") * F.col("k")) * F.col("scale_pct") * 100).alias("shift_bps"),
-    )
+    """Shifts of +-1 and +-2 score sigmas, in basis points; mirrored shocks are exact negatives."""
+    return _shifts(loadings, scaling, summary, _score_shocks(extremes=False, sigmas=True))
 
 
 def extreme_shocks(loadings: DataFrame, scaling: DataFrame, summary: DataFrame) -> DataFrame:
     """Shifts from the largest and smallest observed score, in basis points."""
-    extremes = F.array(
-        F.struct(F.lit(EXTREME_MAX_SHOCK).alias("shock_type"), F.col("hist_max").alias("score")),
-        F.struct(F.lit(EXTREME_MIN_SHOCK).alias("shock_type"), F.col("hist_min").alias("score")),
-    )
-    rows = _shift_rows(loadings, scaling, summary).select("*", F.inline(extremes))
-    return rows.select(
-        "curve_id",
-        "pc",
-        "shock_type",
-        "tenor",
-        (F.col("loading") * F.col("score") * F.col("scale_pct") * 100).alias("shift_bps"),
-    )
+    return _shifts(loadings, scaling, summary, _score_shocks(extremes=True, sigmas=False))
 
 
 def scenario_table(loadings: DataFrame, scaling: DataFrame, summary: DataFrame) -> DataFrame:
-    """All scenario shifts: factors x the six shock types x grid tenors."""
-    return sigma_shocks(loadings, scaling, summary).unionByName(extreme_shocks(loadings, scaling, summary))
+    """All scenario shifts: factors x the six shock types x grid tenors, from one join of the inputs."""
+    return _shifts(loadings, scaling, summary, _score_shocks(extremes=True, sigmas=True))
 
 
 def shock_order(shock_type: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewise import schemas
-from curvewise.operators import curves, reports
+from curvewise.operators import curves, quote_checks, reports, term_structure
 from curvewise.plans.stages import DeskStages
 from curvewise.session import new_run_folder
 from curvewise.sources import quotes as quote_source
@@ -135,3 +135,18 @@ def curve_knots(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("as_of").alias("as_of"),
         F.array_sort(F.collect_list(F.struct("years", (F.col("yield_pct") / 100).alias("rate")))).alias("knots"),
     )
+
+
+def zero_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount factors and zero rates of every curve on every clean date."""
+    return term_structure.zero_curves(DeskStages.from_folder(spark, data_dir).clean)
+
+
+def curve_shape_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level, slope, curvature and misfit of a smooth curve fitted to every clean date."""
+    return term_structure.curve_shape_fit(DeskStages.from_folder(spark, data_dir).clean)
+
+
+def quote_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes that jump away from the rest of their curve and back the next time."""
+    return quote_checks.quote_outliers(DeskStages.from_folder(spark, data_dir).panel)

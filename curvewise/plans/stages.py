@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from curvewise.operators import curves, factors, history, reports, scenarios, shocks, valuation
-from curvewise.session import checkpoint_root
+from curvewise.session import checkpoint_root, new_run_folder
 from curvewise.sources import positions as position_source
 from curvewise.sources import quotes as quote_source
 from curvewise.sources.tables import InputTables
@@ -47,6 +47,14 @@ class DeskStages:
         kept.unpersist()
         return cut
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as a Parquet table of this run, for what several steps read or a join multiplies."""
+        if not self.cut_lineage:
+            return df
+        path = f"{new_run_folder(self.spark, name)}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # Quotes and curves.
 
     @cached_property
@@ -129,7 +137,7 @@ class DeskStages:
 
     @cached_property
     def shocked(self) -> DataFrame:
-        return shocks.shocked_wide(self.base.drop("as_of"), self.scenarios)
+        return self._stored(shocks.shocked_wide(self.base.drop("as_of"), self.scenarios), "shocked_curves")
 
     # Positions and valuation.
 
@@ -150,9 +158,14 @@ class DeskStages:
         # Not kept: each reader then computes only the columns it needs, and nothing stays on the executors.
         return valuation.price_positions(self.valid_positions, self.base.drop("as_of"))
 
+    @cached_property
+    def stored_book(self) -> DataFrame:
+        """The priced book as a table, for joins that multiply positions: else each copy would be priced anew."""
+        return self._stored(self.priced, "priced_book")
+
     @cached_property
     def pnl(self) -> DataFrame:
-        return scenarios.scenario_pnl(self.priced, self.shocked)
+        return scenarios.scenario_pnl(self.stored_book, self.shocked)
 
     @cached_property
     def curve_cell_pnl(self) -> DataFrame:
@@ -166,7 +179,7 @@ class DeskStages:
 
     @cached_property
     def book_key_rates(self) -> DataFrame:
-        return valuation.book_key_rate_dv01(self.priced, self.base)
+        return valuation.book_key_rate_dv01(self.stored_book, self.base)
 
     @cached_property
     def shift_pnl(self) -> DataFrame:

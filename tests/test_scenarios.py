@@ -163,7 +163,7 @@ def test_historical_shift_pnl_matches_full_repricing(spark):
         s = merged[(merged.book_id.fillna(-1) == (-1 if pd.isna(r.book_id) else r.book_id))].sort_values("obs_date")
         assert r.n_dates == len(s)
         assert r.var_99 == pytest.approx(-s.total_pnl.quantile(0.01), rel=1e-9, abs=1e-6)
-        assert r.worst_pnl == s.total_pnl.min()
+        assert r.worst_pnl == pytest.approx(s.total_pnl.min(), rel=1e-9, abs=1e-6)
 
 
 def test_salted_join_equals_broadcast_join(spark, sf01):
