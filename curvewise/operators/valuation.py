@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewise.functions import (
+    annuity_and_discount,
     bond_convexity,
     bond_dv01,
     bond_modified_duration,
@@ -164,21 +165,17 @@ def top_dv01_positions(priced: DataFrame, k: int = 10, salt_buckets: int = 64) -
     return final.where(F.col("rank_in_book") <= k).select("book_id", "rank_in_book", "position_id", "dv01")
 
 
-def _key_rate_changes(priced: DataFrame, base: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    joined = with_curve(
-        priced.select(*dict.fromkeys(("position_id", *keep, "curve_id", "type", "maturity_years", "coupon_rate",
-                                      "payments_per_year", "notional", "price"))),
-        base.drop("as_of"),
-    )
-    bumped = joined.select("*", F.posexplode(F.array(*[F.lit(t) for t in TENORS])).alias("_k", "tenor"))
+def _bumped_rates() -> Column:
+    """Yield at the maturity when the tenor in ``_k`` of the joined curve is one basis point higher."""
     rates = [
         (F.col(c) + F.when(F.col("_k") == i, F.lit(KEY_RATE_BUMP_PCT)).otherwise(F.lit(0.0))) / 100
         for i, c in enumerate(WIDE_COLS)
     ]
-    new_ytm = interpolate_rate(F.col("maturity_years"), rates, TENOR_YEARS)
-    periods = coupon_periods(F.col("maturity_years"), F.col("payments_per_year"))
-    new_value = _value(bond_price(F.col("notional"), F.col("coupon_rate"), new_ytm, periods, F.col("payments_per_year")))
-    return bumped.select("position_id", *keep, "tenor", (new_value - F.col("price")).alias("value_change"))
+    return interpolate_rate(F.col("maturity_years"), rates, TENOR_YEARS)
+
+
+def _each_tenor() -> Column:
+    return F.posexplode(F.array(*[F.lit(t) for t in TENORS])).alias("_k", "tenor")
 
 
 def key_rate_dv01(priced: DataFrame, base: DataFrame) -> DataFrame:
@@ -190,17 +187,31 @@ def key_rate_dv01(priced: DataFrame, base: DataFrame) -> DataFrame:
     bracket the maturity leaves the yield, and so the value, bit-for-bit
     unchanged.
     """
-    return _key_rate_changes(priced, base, ())
+    book = priced.select("position_id", "curve_id", "type", "maturity_years", "coupon_rate", "payments_per_year", "notional", "price")
+    periods = coupon_periods(F.col("maturity_years"), F.col("payments_per_year"))
+    value = _value(bond_price(F.col("notional"), F.col("coupon_rate"), _bumped_rates(), periods, F.col("payments_per_year")))
+    bumped = with_curve(book, base.drop("as_of")).select("*", _each_tenor())
+    return bumped.select("position_id", "tenor", (value - F.col("price")).alias("value_change"))
 
 
 def book_key_rate_dv01(priced: DataFrame, base: DataFrame) -> DataFrame:
     """Key-rate value changes summed per book, curve and grid tenor (NULL book its own group).
 
     The hedging view of key-rate risk: what each book gains or loses when a
-    single tenor of a curve rises by one basis point. Summed with partial
-    aggregation, so a hot book never gathers in one task.
+    single tenor of a curve rises by one basis point. A bond's value is linear
+    in its face amount, so positions of equal book, curve, maturity and
+    frequency are summed first and each such cell is valued nine times instead
+    of every position.
     """
-    changes = _key_rate_changes(priced, base, ("book_id", "curve_id"))
-    return changes.groupBy("book_id", "curve_id", "tenor").agg(
-        F.count(F.lit(1)).alias("n_positions"), F.sum("value_change").alias("value_change")
+    m = F.col("payments_per_year")
+    cell = ("book_id", "curve_id", "maturity_years", "payments_per_year")
+    cells = priced.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("notional") * F.col("coupon_rate") / m).alias("_coupons"), F.sum("notional").alias("_face"),
+    )
+    joined = join_small_side(cells, base.drop("as_of"), ["curve_id"], salt_by=cell)
+    periods = coupon_periods(F.col("maturity_years"), m)
+    bumped = joined.select("*", _each_tenor()).withColumns({"_old": interpolated_ytm(), "_new": _bumped_rates()})
+    (a0, v0), (a1, v1) = (annuity_and_discount(F.col(y), periods, m) for y in ("_old", "_new"))
+    return bumped.groupBy("book_id", "curve_id", "tenor").agg(
+        F.sum("_n").alias("n_positions"), F.sum(F.col("_coupons") * (a1 - a0) + F.col("_face") * (v1 - v0)).alias("value_change")
     )

@@ -103,7 +103,7 @@ def dv01_by_tenor_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_rate_dv01(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value change of each position for a one basis point rise of each base-curve tenor."""
     s = DeskStages.from_folder(spark, data_dir)
-    return valuation.key_rate_dv01(s.stored_book, s.base)
+    return valuation.key_rate_dv01(s.dealt_book, s.base)
 
 
 def book_key_rate_dv01(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def scenario_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New yield and value of every position under every scenario of its curve."""
     s = DeskStages.from_folder(spark, data_dir)
-    return scenarios.reprice_positions(s.stored_book, s.shocked).select("position_id", "pc", "shock_type", "new_ytm", "new_price")
+    return scenarios.reprice_positions(s.dealt_book, s.shocked).select("position_id", "pc", "shock_type", "new_ytm", "new_price")
 
 
 def attribute_pnl(spark: SparkSession, data_dir: str) -> DataFrame:

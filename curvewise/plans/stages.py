@@ -48,7 +48,7 @@ class DeskStages:
         return cut
 
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` as a Parquet table of this run, for what several steps read or a join multiplies."""
+        """``df`` as a Parquet table of this run, for what several steps read."""
         if not self.cut_lineage:
             return df
         path = f"{new_run_folder(self.spark, name)}/{name}"
@@ -159,13 +159,16 @@ class DeskStages:
         return valuation.price_positions(self.valid_positions, self.base.drop("as_of"))
 
     @cached_property
-    def stored_book(self) -> DataFrame:
-        """The priced book as a table, for joins that multiply positions: else each copy would be priced anew."""
-        return self._stored(self.priced, "priced_book")
+    def dealt_book(self) -> DataFrame:
+        """The priced book dealt out evenly, for joins that multiply positions.
+
+        The exchange also makes Spark price each position before the join; else it would price every copy anew.
+        """
+        return self.priced.repartition(history.fan_out_partitions(self.priced), "position_id")
 
     @cached_property
     def pnl(self) -> DataFrame:
-        return scenarios.scenario_pnl(self.stored_book, self.shocked)
+        return scenarios.scenario_pnl(self.dealt_book, self.shocked)
 
     @cached_property
     def curve_cell_pnl(self) -> DataFrame:
@@ -179,7 +182,7 @@ class DeskStages:
 
     @cached_property
     def book_key_rates(self) -> DataFrame:
-        return valuation.book_key_rate_dv01(self.stored_book, self.base)
+        return valuation.book_key_rate_dv01(self.priced, self.base)
 
     @cached_property
     def shift_pnl(self) -> DataFrame:
