@@ -13,18 +13,19 @@ from curvewise.llm.bpe import encode_documents, read_tokenizer
 from curvewise.llm.decontamination import without_leaks
 from curvewise.llm.line_dedup import drop_boilerplate_lines
 from curvewise.llm.near_duplicates import near_duplicate_texts
-from curvewise.llm.staging import stage, text_key
+from curvewise.llm.staging import stage, text_key, unused_name
 from curvewise.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents whose toxicity is 0.5 or more."""
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    score = unused_name(docs, "toxicity")
+    return score_toxicity(docs, model, score).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes out lines that a source repeats on more than a tenth of its pages, and on five at least; every document stays."""
+    """Takes out lines that a source repeats on more than a tenth of its pages, and on three at least; every document stays."""
     return drop_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -35,9 +36,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     doc_id are different documents.
     """
     groups = near_duplicate_texts(docs, 5, 80)
-    later = groups.where("doc_id <> component_id or text_key <> first_key").select("doc_id", "text_key").distinct()
-    kept = docs.withColumn("text_key", text_key("text")).join(later, ["doc_id", "text_key"], "left_anti")
-    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id", "text_key"])).select(docs.columns)
+    key = unused_name(docs, "text_key")
+    later = groups.where("doc_id <> component_id or text_key <> first_key").select("doc_id", F.col("text_key").alias(key)).distinct()
+    kept = docs.withColumn(key, text_key("text")).join(later, ["doc_id", key], "left_anti")
+    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id", key])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

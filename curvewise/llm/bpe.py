@@ -29,8 +29,9 @@ from curvewise.llm.staging import measured, text_key
 
 #: Characters of a piece. Longer texts are cut.
 PIECE_CHARS = 65_536
-#: Encoded words that a Python worker remembers.
-REMEMBERED = 400_000
+#: Bytes of encoded words that a Python worker remembers, and what each takes besides its letters.
+REMEMBERED = 24_000_000
+WORD_BYTES = 180
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -159,6 +160,7 @@ class WordEndCodec:
         self.digits = max([*vocab.values(), *self._special.values()]).bit_length()
         self._last = np.array([t.endswith("</w>") for t in order] + [False])
         self._known: dict[str, bytes] = {"": b""}
+        self._size = 0
         self._core = tiktoken.Encoding("word-ends", pat_str=r"[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
@@ -180,14 +182,29 @@ class WordEndCodec:
         words = words.split(" ")
         known = self._known
         if new := set(words).difference(known):
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = {"", *words}
             ids = self._core.encode_to_numpy(" ".join(new) + " ", disallowed_special=())
             ends = (np.flatnonzero(self._last[ids]) + 1) * 4
             data, new = self._ids[ids].tobytes(), [w for w in new if w]
             known.update({w: data[a:b] for w, a, b in zip(new, [0, *ends.tolist()], ends.tolist())}, **{"": b""})
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+            self._size += sum(map(_word_bytes, new))
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        if self._size > REMEMBERED:
+            self._forget()
+        return ids
+
+    def _forget(self) -> None:
+        """Keeps the half of the words that were met first, which are the commonest."""
+        self._size, known = 0, {"": b""}
+        for word, ids in self._known.items():
+            self._size += _word_bytes(word)
+            if self._size > REMEMBERED // 2:
+                break
+            known[word] = ids
+        self._known = known
+
+
+def _word_bytes(word: str) -> int:
+    return WORD_BYTES + 5 * len(word)
 
 
 @lru_cache(maxsize=2)

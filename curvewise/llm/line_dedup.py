@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from curvewise.llm.staging import measured, stage, text_key
 
-#: Lines are dropped above this share of a site's pages, and on this many pages at least. So a site of fewer pages
-#: keeps all its lines. A group of near copies can count as a few pages, which must not be enough to drop its text.
+#: Lines are dropped above this share of a site's pages. On fewer pages than the second number nothing tells a repeated
+#: line from an article and its near copy, which can count as two pages.
 MAX_SHARE = 0.1
-MIN_PAGES = 5
+MIN_PAGES = 3
 #: Share of a page's text that near copies have in common.
 NEAR = 0.8
 

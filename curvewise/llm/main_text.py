@@ -8,10 +8,10 @@ article, so lists of links that belong to the articles of a host are read on all
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 from math import inf
-from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
@@ -36,11 +36,16 @@ _CONTAINERS = {
 }
 _ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "select", "button", "head"}
 #: Words in classes, ids and roles of what surrounds an article.
-_ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|login|masthead|"
+_ASIDE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|login|masthead|"
     r"menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|"
-    r"social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I,
+    r"social|sponsor\w*|subscribe|toolbar|widgets?)"
 )
+_ASIDE_WORDS = re.compile(rf"(?:^|[\s_-]){_ASIDE}(?:$|[\s_-])", re.I)
+#: Inside an article a name must be made of such words alone, or have only these beside them: "related-posts" surrounds
+#: the article, "related-work" is a part of it.
+_PLAIN = r"(?:area|articles?|bar|block|box|buttons?|container|content|form|icons?|inner|links?|list|posts?|section|slot|wrapper|\d+)"
+_ASIDE_NAME = re.compile(rf"(?:{_PLAIN}[_-])*{_ASIDE}(?:[_-](?:{_PLAIN}|{_ASIDE}))*", re.I)
 #: Readers' texts, which can be longer than the article above them.
 _COMMENTS = re.compile(r"comment|disqus|replies|respond", re.I)
 #: How notices begin that stand below the articles of a site.
@@ -50,13 +55,30 @@ _NOTICE = re.compile(r"\s*(?:©|\(c\)|copyright\b|all rights reserved)", re.I)
 class Block(NamedTuple):
     """A readable block of a page."""
 
-    path: tuple[str, ...]
+    container: int
     text: str
     inside: bool  # in an <article> or <main>
     title: bool  # an <h1>
     linked: bool  # most of it is links
 
 
+class Container(NamedTuple):
+    """A container of a page, linked to the one around it; containers are numbered in page order."""
+
+    around: int
+    depth: int
+    step: str  # its tag and names, without numbers
+
+
+def path_of(containers: list[Container], i: int) -> tuple[str, ...]:
+    """The steps from the page to a container."""
+    steps = []
+    while i:
+        steps.append(containers[i].step)
+        i = containers[i].around
+    return tuple(reversed(steps))
+
+
 @dataclass
 class _Area:
     """What a container marked as beside the article holds; the first one is the page without such containers."""
@@ -91,12 +113,14 @@ def _readable_areas(areas: list[_Area]) -> set[int]:
     return readable
 
 
-def page_blocks(html: str) -> list[Block]:
-    """Every readable block in page order, without what surrounds articles."""
+def page_blocks(html: str) -> tuple[list[Block], list[Container]]:
+    """Every readable block in page order, without what surrounds articles, and all containers."""
     blocks: list[tuple[int, Block]] = []
     areas = [_Area(-1)]
     articles: list[list[int]] = []  # area, characters, whether it is a <main>, the article around it
-    stack: list[tuple[str, str, int, int]] = []  # tag, step of the path, area, article
+    containers = [Container(-1, 0, "")]
+    stack: list[tuple[str, int, int, int]] = []  # tag, container, area, article
+    opened: Counter[str] = Counter()
     text: list[str] = []
     title = link = False
     link_chars = 0
@@ -107,9 +131,9 @@ def page_blocks(html: str) -> list[Block]:
             raw = "".join(text)
             joined = " ".join(unescape(raw).split())
             if joined:
-                _, _, area, article = stack[-1] if stack else ("", "", 0, -1)
+                _, container, area, article = stack[-1] if stack else ("", 0, 0, -1)
                 linked = 2 * link_chars > len(raw)
-                blocks.append((area, Block(tuple(s[1] for s in stack), joined, article >= 0, title, linked)))
+                blocks.append((area, Block(container, joined, article >= 0, title, linked)))
                 if not linked:
                     areas[area].chars += len(joined)
                     areas[area].total += len(joined)
@@ -147,9 +171,10 @@ def page_blocks(html: str) -> list[Block]:
             end_block()
             if not closing:
                 names = " ".join(a or b or c for a, b, c in _CLASS.findall(found[3]))
-                _, _, area, article = stack[-1] if stack else ("", "", 0, -1)
+                _, around, area, article = stack[-1] if stack else ("", 0, 0, -1)
                 by_tag = tag in _ASIDE_TAGS and not (tag == "header" and article >= 0)
-                if by_tag or (tag not in ("html", "body", "article", "main") and _ASIDE_WORDS.search(names)):
+                by_name = any(map(_ASIDE_NAME.fullmatch, names.split())) if article >= 0 else _ASIDE_WORDS.search(names)
+                if by_tag or (tag not in ("html", "body", "article", "main") and by_name):
                     named = _COMMENTS.search(names) or any(_ASIDE_WORDS.fullmatch(n) for n in names.split())
                     areas.append(_Area(area, not named and (not by_tag or tag in ("form", "head")), article >= 0))
                     area = len(areas) - 1
@@ -157,20 +182,24 @@ def page_blocks(html: str) -> list[Block]:
                     articles.append([area, 0, tag == "main", article])
                     article = len(articles) - 1
                 step = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).lower().split()))])
-                stack.append((tag, step, area, article))
-            elif any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
-                    pass
+                containers.append(Container(around, len(stack) + 1, step))
+                stack.append((tag, len(containers) - 1, area, article))
+                opened[tag] += 1
+            elif opened[tag]:
+                closed = None
+                while closed != tag:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
     end_block()
     for area, chars, main, around in reversed(articles):
         if around >= 0:
             articles[around][1] += chars
         areas[area].article = max(areas[area].article, inf if main and chars else chars)
     readable = _readable_areas(areas)
-    return [block for area, block in blocks if area in readable]
+    return [block for area, block in blocks if area in readable], containers
 
 
-def best_path(blocks: list[Block]) -> tuple[str, ...] | None:
+def best_path(blocks: list[Block], containers: list[Container]) -> tuple[str, ...] | None:
     """The lowest container that holds all text of the article; None for a page without text.
 
     If most of the text stands in <article> or <main>, that is the article, with the title if it stands outside.
@@ -180,16 +209,28 @@ def best_path(blocks: list[Block]) -> tuple[str, ...] | None:
     inside = [b for b in blocks if b.inside]
     if inside and sum(len(b.text) for b in prose if b.inside) >= MOST * sum(len(b.text) for b in prose):
         prose = inside if any(b.title for b in inside) else [b for b in blocks if b.inside or b.title]
-    return tuple(commonprefix([b.path for b in prose])) if prose else None
+    if not prose:
+        return None
+    # What holds the first and the last of some containers in page order holds all of them.
+    low, high = min(b.container for b in prose), max(b.container for b in prose)
+    while low != high:
+        if containers[low].depth > containers[high].depth:
+            low = containers[low].around
+        else:
+            high = containers[high].around
+    return path_of(containers, low)
 
 
 def read_text(html: str, winners: list[str]) -> str:
     """The text under the first winning path that holds the page's whole article, else under its own best one."""
-    blocks = page_blocks(html)
-    own = best_path(blocks) or ()
+    blocks, containers = page_blocks(html)
+    own = best_path(blocks, containers) or ()
     paths = [tuple(w.split(" > ")) if w else () for w in winners]
     path = next((p for p in paths if own[: len(p)] == p), own)
-    return "\n".join(b.text for b in blocks if b.path[: len(path)] == path)
+    on_path = [True]  # as deep as the path goes
+    for around, depth, step in containers[1:]:
+        on_path.append(on_path[around] and (depth > len(path) or step == path[depth - 1]))
+    return "\n".join(b.text for b in blocks if on_path[b.container] and containers[b.container].depth >= len(path))
 
 
 def url_host(url: str | Column) -> Column:
@@ -206,7 +247,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def vote(pages: pd.Series) -> pd.Series:
-        found = [best_path(page_blocks(h or "")) for h in pages]
+        found = [best_path(*page_blocks(h or "")) for h in pages]
         return pd.Series([None if p is None else " > ".join(p) for p in found], dtype=object)
 
     @F.pandas_udf("string")

@@ -83,7 +83,7 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats on more than a tenth of its pages, and on five at least."""
+    """Documents without the lines that their source repeats on more than a tenth of its pages, and on three at least."""
     return drop_boilerplate_lines(_table(spark, data_dir, "documents"))
 
 

@@ -45,3 +45,11 @@ def measured(df: DataFrame, name: str, limit: int = BROADCAST_BYTES) -> DataFram
 def text_key(text: str | Column) -> Column:
     """16 bytes that stand for a text; NULL counts as the empty text."""
     return F.unhex(F.md5(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -56,6 +57,11 @@ class ToxicityModel:
             value = self._known[word] = sum(self.weights.get(f, 0.0) for f in word_features(word))
         return value
 
+    def forget(self) -> None:
+        """Drops remembered words: a Python worker lives on after its task."""
+        self._known.clear()
+        word_features.cache_clear()
+
     def sentence_logits(self, sentences: list[str]) -> np.ndarray:
         weight = self._weight
         evidence = np.array([sum(map(weight, set(s.split()))) for s in sentences], float)
@@ -113,14 +119,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train_toxicity(*training_sample(docs, labels, "toxic"))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1, from the whole text alone. NULL counts as the empty text."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column`` from 0 to 1, from the whole text alone. NULL counts as the empty text."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.document_score(t) for t in texts])
-
-    return docs.withColumn("toxicity", score("text"))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        try:
+            for texts in batches:
+                yield pd.Series([model.document_score(t) for t in texts], dtype=float)
+        finally:
+            model.forget()
+
+    return docs.withColumn(column, score("text"))
 
 
 def offending_sentences(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

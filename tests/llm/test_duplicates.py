@@ -94,9 +94,41 @@ def test_longest_alike_run():
     choose = random.Random(2)
     for _ in range(300):
         same = np.array([choose.random() < 0.7 for _ in range(choose.randint(0, 25))], bool)
-        runs = [(b - a) for a in range(len(same)) for b in range(a + 1, len(same) + 1) if same[a:b].sum() * 100 >= 80 * (b - a)]
+        runs = [(b - a) for a in range(len(same)) for b in range(a + 1, len(same) + 1) if same[a] and same[b - 1] and same[a:b].sum() * 100 >= 80 * (b - a)]
         start, end = longest_alike(same, 80)
-        assert end - start == max(runs, default=0) and (start == end or same[start:end].mean() >= 0.8)
+        assert end - start == max(runs, default=0) and (start == end or (same[start:end].mean() >= 0.8 and same[start] and same[end - 1]))
+
+
+def leaks_by_brute_force(docs, items) -> set:
+    found = set()
+    for (doc_id, text), (item_id, item) in itertools.product(docs, items):
+        text, item = text.split(), item.split()
+        for shift in range(-len(item), len(text)):
+            same = [text[i + shift] == w if 0 <= i + shift < len(text) else None for i, w in enumerate(item)]
+            inside = [s for s in same if s is not None]
+            whole = len(inside) == len(item) and 100 * sum(inside) >= (80 if len(item) >= 8 else 100) * len(item) and (len(item) >= 4 or len(text) == len(item))
+            if whole or any(inside[a] and inside[b - 1] and 100 * sum(inside[a:b]) >= 80 * (b - a) for a in range(len(inside)) for b in range(a + 13, len(inside) + 1)):
+                found.add((doc_id, item_id))
+    return found
+
+
+def test_every_leak_is_found(spark):
+    """Parts of items of all lengths, with replaced words, and an opening that many items share."""
+    choose = random.Random(3)
+    items = [(n, " ".join(invented(n, n))) for n in range(1, 31)]
+    items += [(100 + n, " ".join(invented(99, 11) + invented(100 + n, 9))) for n in range(10)]
+    docs = []
+    for i in range(260):
+        words = choose.choice(items)[1].split()
+        low = choose.randint(0, max(0, len(words) - 13))
+        words = words[low : choose.randint(min(low + 11, len(words)), len(words))]
+        for _ in range(choose.randint(0, 3) if len(words) > 3 else 0):
+            words[choose.randrange(len(words))] = "other"
+        around = [invented(1000 + i, choose.choice([0, 5])), invented(2000 + i, choose.choice([0, 5]))]
+        docs.append((i, " ".join(around[0] + words + around[1])))
+    want = leaks_by_brute_force(docs, items)
+    got = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) > 100
 
 
 def test_lines_of_many_pages_go(spark):
@@ -109,6 +141,13 @@ def test_lines_of_many_pages_go(spark):
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_small_sites_lose_their_footers(spark):
+    pages = [(i, f"own line {i}\nFooter", "four") for i in range(4)] + [(10 + i, f"text {i}" + "\nFooter" * (i < 4), "ten") for i in range(10)]
+    pages += [(30, "one\nFooter", "two"), (31, "two\nFooter", "two")]
+    got = drop_boilerplate_lines(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if "Footer" in r.text} == {30, 31}
+
+
 def test_near_copies_count_as_one_page(spark):
     article = [" ".join(invented(i, 8)) for i in range(12)]
     copies = ["\n".join(["Menu", *article[: i % 12], f"changed line {i}", *article[i % 12 + 1 :]]) for i in range(40)]
