@@ -30,8 +30,8 @@ from curvewise.llm.staging import measured, text_key
 #: Characters of a piece. Longer texts are cut.
 PIECE_CHARS = 65_536
 #: Bytes of encoded words that a Python worker remembers, and what each takes besides its letters.
-REMEMBERED = 24_000_000
-WORD_BYTES = 180
+REMEMBERED = 100_000_000
+WORD_BYTES = 500
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
