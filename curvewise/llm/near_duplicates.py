@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvewise.llm.graph import components
+from curvewise.llm.hash_filter import hash_filter, passes
 from curvewise.llm.staging import measured, stage, text_key
 from curvewise.llm.words import hash_words, mix, shingle_sets, slices, table_shingle_sets
 
 #: Counters of the table that orders shingles from rare to common. Any table gives right results.
 COUNTERS = 1 << 20
 CHUNK = 1 << 16
+#: Bits of the filter of shared columns: 16 MB, whatever the input. A fuller filter lets more columns through.
+FILTER_BITS = 1 << 27
 #: Rows and set elements that one task multiplies.
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 1_000_000
@@ -57,10 +60,14 @@ def near_duplicate_texts(docs: DataFrame, width: int, percent: int) -> DataFrame
     rows = profile.where("chunk is null").select("doc_id", "text_key", "n_shingles", "set_id")
     order = spark.sparkContext.broadcast(_shingle_counts(profile.where("chunk is not null")))
 
-    rare = docs.select("text").mapInArrow(lambda batches: _rare_columns(batches, width, percent, order.value), "column long, set_id long, band int, least int")
+    columns = "column long, set_id long, band int, least int"
+    rare = docs.select("text").mapInArrow(lambda batches: _rare_columns(batches, width, percent, order.value), columns)
     shared = rare.groupBy("column").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last").select("column", "a")
-    # The columns are many and most stand alone, so they are computed again here rather than stored.
-    met = stage(rare.join(measured(shared.select("column"), "shared-columns"), "column"), "met-columns")
+    shared = measured(shared.select("column"), "shared-columns")
+    # The columns are many and most stand alone, so they are computed again rather than stored, and most are left out.
+    bits = spark.sparkContext.broadcast(hash_filter(shared, "column", FILTER_BITS))
+    rare = docs.select("text").mapInArrow(lambda batches: _rare_columns(batches, width, percent, order.value, bits.value), columns)
+    met = stage(rare.join(shared, "column"), "met-columns")
     enough = met.groupBy("set_id", "band").agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select("set_id", "band")
     met = stage(met.join(measured(enough, "candidates"), ["set_id", "band"], "left_semi").select("column", "set_id"), "candidate-columns")
     first = met.groupBy("column").agg(F.min("set_id").alias("a"))
@@ -134,10 +141,11 @@ def _in_common(n: int, percent: int) -> int:
     return min(_apart(n, percent) // 2 + 1, n - _apart(n, percent))
 
 
-def _rare_columns(batches, width: int, percent: int, counts: np.ndarray):
+def _rare_columns(batches, width: int, percent: int, counts: np.ndarray, shared: np.ndarray | None = None):
     """The rarest columns of each new set, apart by size: sets that link differ little in size.
 
     Sizes fall into bands whose ends are a factor of 2 apart; a set near the upper end also enters the next band.
+    With ``shared``, a filter of the columns that several sets have, most others are left out.
     """
     met: set[int] = set()
     for batch in (part for whole in batches for part in slices(whole)):
@@ -155,10 +163,13 @@ def _rare_columns(batches, width: int, percent: int, counts: np.ndarray):
                 shingles = shingles[np.lexsort((shingles, common))[:kept]]
             bands = {n.bit_length(), (n * 100 // percent).bit_length()}
             for band in bands:
-                columns.append(mix(shingles + np.uint64(band)).view(np.int64))
-                owners.append(np.full(len(shingles), set_id, np.int64))
-                bands_of.append(np.full(len(shingles), band, np.int32))
-                least_of.append(np.full(len(shingles), least, np.int32))
+                found = mix(shingles + np.uint64(band))
+                if shared is not None:
+                    found = found[passes(shared, found)]
+                columns.append(found.view(np.int64))
+                owners.append(np.full(len(found), set_id, np.int64))
+                bands_of.append(np.full(len(found), band, np.int32))
+                least_of.append(np.full(len(found), least, np.int32))
         if columns:
             arrays = [pa.array(np.concatenate(c)) for c in (columns, owners, bands_of, least_of)]
             yield pa.RecordBatch.from_arrays(arrays, names=["column", "set_id", "band", "least"])
