@@ -28,17 +28,17 @@ def _rates(prefix: str = "") -> Column:
     return interpolate_rate(F.col("maturity_years"), [F.col(prefix + c) / 100 for c in WIDE_COLS], TENOR_YEARS)
 
 
-def _cell_values(priced: DataFrame, curves: DataFrame) -> DataFrame:
+def cell_values(priced: DataFrame, curves: DataFrame) -> DataFrame:
     """The cells of the priced book on each of their curve's rows in ``curves``.
 
     Adds ``value`` on that curve and ``base``, the value in the priced book, both without the notional that swaps
-    subtract, and ``n_positions``.
+    subtract, ``n_positions`` and ``gross_face``, the sum of absolute face amounts.
     """
     m = F.col("payments_per_year")
     cell = ("book_id", "curve_id", "maturity_years", "payments_per_year")
     cells = priced.groupBy(*cell).agg(
         F.count(F.lit(1)).alias("n_positions"), F.sum(F.col("notional") * F.col("coupon_rate") / m).alias("_c"),
-        F.sum("notional").alias("_n"), F.sum("bond_price").alias("base"),
+        F.sum("notional").alias("_n"), F.sum("bond_price").alias("base"), F.sum(F.abs("notional")).alias("gross_face"),
     )
     joined = join_small_side(cells, curves, ["curve_id"], salt_by=cell)
     annuity, discount = annuity_and_discount(_rates(), coupon_periods(F.col("maturity_years"), m), m)
@@ -64,7 +64,7 @@ def event_curves(clean: DataFrame, base: DataFrame, events: DataFrame, n_dates:
 
 def event_replay_pnl(priced: DataFrame, moved: DataFrame) -> DataFrame:
     """(event_id, label, book_id, n_positions, total_pnl) if the moves in ``moved`` (see :func:`event_curves`) came again."""
-    return _cell_values(priced, moved).groupBy("event_id", "label", "book_id").agg(
+    return cell_values(priced, moved).groupBy("event_id", "label", "book_id").agg(
         F.sum("n_positions").alias("n_positions"), F.sum(F.col("value") - F.col("base")).alias("total_pnl")
     )
 
@@ -87,7 +87,7 @@ def last_day_curves(base: DataFrame, scored: DataFrame) -> DataFrame:
 
 def last_day_factor_pnl(priced: DataFrame, last_day: DataFrame) -> DataFrame:
     """P&L of each book and curve from the curve's last daily move: in total, by factor, and what no factor explains."""
-    values = _cell_values(priced, last_day).groupBy("book_id", "curve_id", "obs_date").agg(
+    values = cell_values(priced, last_day).groupBy("book_id", "curve_id", "obs_date").agg(
         F.sum(F.when(F.col("part") == "before", F.col("n_positions"))).alias("n_positions"),
         *[F.sum(F.when(F.col("part") == part, F.col("value"))).alias("_" + part) for part in ("before", "total", *FACTOR_PARTS)],
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewise import schemas
-from curvewise.operators import curves, quote_checks, reports, term_structure
+from curvewise.operators import curves, quote_checks, reports, restatements, term_structure
 from curvewise.plans.stages import DeskStages
 from curvewise.session import new_run_folder
 from curvewise.sources import quotes as quote_source
@@ -150,3 +150,9 @@ def curve_shape_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes that jump away from the rest of their curve and back the next time."""
     return quote_checks.quote_outliers(DeskStages.from_folder(spark, data_dir).panel)
+
+
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end curves as known when the month closed, beside what later loads made of them."""
+    s = DeskStages.from_folder(spark, data_dir)
+    return restatements.month_end_restatements(s.raw_quotes, s.clean)

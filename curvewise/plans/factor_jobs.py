@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curvewise import schemas
 from curvewise.grid import TENORS, WIDE_COLS
-from curvewise.operators import factors, shocks
+from curvewise.operators import comovement, factors, shocks
 from curvewise.operators.factors import mean_col, scale_col, z_col
 from curvewise.plans.stages import DeskStages
 from curvewise.session import new_run_folder
@@ -204,3 +204,10 @@ def calibrate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration entry: raw quotes to clean history, model, statistics and scenario shifts."""
     stages = DeskStages.from_folder(spark, data_dir)
     return write_calibration(stages, new_run_folder(spark, "calibrate_factors"))["scenario_shifts"]
+
+
+def curve_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of level moves for every pair of curves."""
+    s = DeskStages.from_folder(spark, data_dir)
+    levels = s.scored.select("curve_id", "obs_date", F.col("score_1").alias("score"))
+    return comovement.curve_comovement(levels, s.model.count())
