@@ -6,13 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvewise.grid import TENORS, WIDE_COLS
-from curvewise.operators.explain import cell_values
+from curvewise.functions import annuity_and_discount, coupon_periods, interpolate_rate
+from curvewise.grid import TENOR_YEARS, TENORS, WIDE_COLS
+from curvewise.operators.history import fan_out_partitions
+from curvewise.operators.joins import join_small_side
 
 LOSS_SHARE = 0.01
 MAX_SIGMAS = 20.0
 # Moves at which books are valued. A value is a smooth function of the move, so a polynomial through them gives the rest.
-NODES = 40
+NODES = 24
 # Spacing of the moves searched for the first that is large enough, in sigmas.
 SEARCH_STEP = 0.01
 
@@ -67,12 +69,25 @@ def reverse_stress(priced: DataFrame, base: DataFrame, scenarios: DataFrame, sha
     one_sigma = scenarios.where(F.col("shock_type") == "1-sigma").groupBy("curve_id", "pc").agg(
         *[F.max(F.when(F.col("tenor") == t, F.col("shift_bps"))).alias("s_" + c) for t, c in zip(TENORS, WIDE_COLS)]
     )
-    moves = limit * np.cos(np.pi * (np.arange(NODES) + 0.5) / NODES)
-    moved = base.join(one_sigma, "curve_id").select("*", F.posexplode(F.array(*[F.lit(float(k)) for k in moves])).alias("_node", "_k")).select(
-        "curve_id", "pc", "_node", *[(F.col(c) + F.col("_k") * F.col("s_" + c) / 100).alias(c) for c in WIDE_COLS]
+    m = F.col("payments_per_year")
+    cell = ("book_id", "curve_id", "maturity_years", "payments_per_year")
+    cells = priced.groupBy(*cell).agg(
+        F.sum(F.col("notional") * F.col("coupon_rate") / m).alias("_coupon"), F.sum("notional").alias("_face"),
+        F.sum("bond_price").alias("_base"), F.sum(F.abs("notional")).alias("_gross"),
+    ).repartition(fan_out_partitions(priced), *cell)
+
+    def at_maturity(prefix: str, unit: float):
+        return interpolate_rate(F.col("maturity_years"), [F.col(prefix + c) / unit for c in WIDE_COLS], TENOR_YEARS)
+
+    # The yield at a maturity is linear in the move, so curves are read once for each cell and factor.
+    read = join_small_side(cells, base.join(one_sigma, "curve_id"), ["curve_id"], salt_by=cell).select(
+        *cell, "pc", "_coupon", "_face", "_base", "_gross", at_maturity("", 100).alias("_ytm"), at_maturity("s_", 10_000).alias("_sigma")
     )
-    losses = cell_values(priced, moved).groupBy("book_id", "pc", "_node").agg(
-        F.sum(F.col("base") - F.col("value")).alias("_loss"), (share * F.sum("gross_face")).alias("_target")
+    moves = limit * np.cos(np.pi * (np.arange(NODES) + 0.5) / NODES)
+    moved = read.select("*", F.posexplode(F.array(*[F.lit(float(k)) for k in moves])).alias("_node", "_k"))
+    annuity, discount = annuity_and_discount(F.col("_ytm") + F.col("_k") * F.col("_sigma"), coupon_periods(F.col("maturity_years"), m), m)
+    losses = moved.groupBy("book_id", "pc", "_node").agg(
+        F.sum(F.col("_base") - F.col("_coupon") * annuity - F.col("_face") * discount).alias("_loss"), (share * F.sum("_gross")).alias("_target")
     )
     books = losses.groupBy("book_id", "pc").agg(
         F.max("_target").alias("target"), F.array_sort(F.collect_list(F.struct("_node", "_loss"))).getField("_loss").alias("losses")
