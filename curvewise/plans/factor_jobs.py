@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curvewise import schemas
 from curvewise.grid import TENORS, WIDE_COLS
-from curvewise.operators import comovement, factors, shocks
+from curvewise.operators import comovement, curves, factors, shocks
 from curvewise.operators.factors import mean_col, scale_col, z_col
 from curvewise.plans.stages import DeskStages
 from curvewise.session import new_run_folder
@@ -188,9 +188,9 @@ def write_calibration(stages: DeskStages, out: str) -> dict[str, DataFrame]:
     Stages are written in order, and each later stage reads its input from
     the written copy, so a failure stops the run at the failing stage.
     """
-    tables = {
-        "clean_history": write_and_reload(stages.clean_long, f"{out}/clean_history", schemas.CLEAN_HISTORY, "clean_history"),
-    }
+    tables = {"quotes": write_and_reload(stages.quotes, f"{out}/quotes", schemas.QUOTES, "quotes")}
+    stages.panel = curves.align_tenors(tables["quotes"])
+    tables["clean_history"] = write_and_reload(stages.clean_long, f"{out}/clean_history", schemas.CLEAN_HISTORY, "clean_history")
     tables["daily_changes"] = write_and_reload(stages.changes_long, f"{out}/daily_changes", schemas.DAILY_CHANGES, "daily_changes")
     tables.update(save_factor_model(stages, out))
     tables["factor_scores"] = write_and_reload(stages.scores, f"{out}/factor_scores", schemas.FACTOR_SCORES, "factor_scores")

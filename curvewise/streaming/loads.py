@@ -72,7 +72,7 @@ class LoadMerger:
             run += 1
             some = batches[low : low + self.dates_per_merge]
             dates = self.spark.createDataFrame([(b["load_date"],) for b in some], "load_date date")
-            self.store.merge(parseable_winners(lines.join(F.broadcast(dates), "load_date", "left_semi")), run)
+            self.store.merge(parseable_winners(lines.join(F.broadcast(dates), "load_date", "left_semi")))
             now = dt.datetime.now(dt.timezone.utc)
             done = [(run, b["load_date"], b["lines"], b["fingerprint"], now) for b in some]
             self.spark.createDataFrame(done, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.progress_path)

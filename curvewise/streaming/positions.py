@@ -30,7 +30,7 @@ class PositionUpkeep:
         self.store = position_store(spark, root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.merge(batch, batch_id)
+        self.store.merge(batch)
 
     def current(self) -> DataFrame:
         return self.store.current()

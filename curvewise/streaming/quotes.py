@@ -29,8 +29,8 @@ QUOTE_KEY = ("curve_id", "obs_date", "tenor")
 
 
 def quote_store(spark: SparkSession, root: str) -> LatestWinsStore:
-    """The latest raw line of every grid quote, logged per curve and batch."""
-    return LatestWinsStore(spark, f"{root}/quotes", QUOTE_KEY, "loaded_at", QUOTE_LINES, partition_by=("curve_id",))
+    """The latest raw line of every grid quote, kept per curve."""
+    return LatestWinsStore(spark, f"{root}/quotes", QUOTE_KEY, "loaded_at", QUOTE_LINES, partition_by="curve_id")
 
 
 def quote_stream(spark: SparkSession, folder: str, file_glob: str = "rate_quotes.parquet") -> DataFrame:
@@ -101,7 +101,7 @@ class CurveUpkeep:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lines = _grid_lines(batch).persist()
-        self.store.merge(parseable_winners(lines), batch_id)
+        self.store.merge(parseable_winners(lines))
         if self.clean or self.latest:
             affected = lines.select("curve_id").distinct().persist()
             quotes = typed_quotes(self.store, affected)

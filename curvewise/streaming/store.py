@@ -1,14 +1,15 @@
 """Keyed tables where the latest version of each key wins.
 
-A store keeps an append-only log of merged micro-batches under
-``<root>/log/[<partition>=<v>/]batch_id=<n>``. Each batch adds only its own
-winners (one row per key, the latest by the order column) with a
-dynamic-partition overwrite of exactly its own partitions, so replaying a
-batch after a failure rewrites the same rows and nothing is counted twice.
-Reading reduces the log to the latest row per key with one aggregate.
-Because "latest wins" is commutative and idempotent, rows may arrive in any
-order and with any lateness without changing the result. Partitioning the log
-by a grouping column (a curve) lets a reader of a few groups prune the rest.
+A store holds one row per key, in partitions by a column or by ranges of ids.
+Merging a batch rewrites only the partitions that it touches, so files and
+reads grow with the table and not with the number of batches. Because "latest
+wins" is commutative and idempotent, rows may arrive in any order and a batch
+may be merged again without changing the result.
+
+Spark replaces a partition by deleting the old files and moving the new ones
+in, so a stop at that point would lose rows. Hence a store keeps two copies of
+each partition and writes one after the other: one of them is always whole.
+Readers take the latest row of each key from both.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import types as T
 
 from curvewise.operators.joins import join_small_side
 
-BATCH_COL = "batch_id"
+COPY, ID_RANGE = "copy", "id_range"
+# Ids in one range: a file of some tens of megabytes.
+RANGE_IDS = 1_000_000
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -36,61 +39,53 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 class LatestWinsStore:
-    """A keyed table kept as a log of micro-batch winners."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key: Sequence[str],
-        order: str,
-        schema: T.StructType,
-        partition_by: Sequence[str] = (),
-    ):
+    """A keyed table with one row per key, partitioned by a key column or by ranges of its first, a number."""
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: str, schema: T.StructType, partition_by: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.path = f"{root.rstrip('/')}/table"
         self.key = tuple(key)
         self.order = order
         self.schema = schema
-        self.partition_by = tuple(partition_by)
+        self.part = partition_by or ID_RANGE
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
+    def _with_part(self, df: DataFrame) -> DataFrame:
+        rows = df.select(*[f.name for f in self.schema.fields])
+        return rows if self.part != ID_RANGE else rows.withColumn(ID_RANGE, F.floor(F.col(self.key[0]) / RANGE_IDS))
 
-    def _log_schema(self) -> T.StructType:
-        data = [f for f in self.schema.fields if f.name not in self.partition_by]
-        parts = [self.schema[c] for c in self.partition_by]
-        return T.StructType([*data, *parts, T.StructField(BATCH_COL, T.LongType())])
+    def _stored(self, parts: DataFrame | None = None) -> DataFrame:
+        """The rows of both copies, of all partitions or of those in ``parts``; none before the first merge."""
+        last = self.schema[self.part] if self.part != ID_RANGE else T.StructField(ID_RANGE, T.LongType())
+        schema = T.StructType([*[f for f in self.schema.fields if f.name != self.part], T.StructField(COPY, T.IntegerType()), last])
+        try:
+            rows = self.spark.read.schema(schema).parquet(self.path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], schema)
+        return rows if parts is None else join_small_side(rows, parts, [self.part], "left_semi", salt_by=self.key)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch; idempotent for a given ``batch_id``."""
-        winners = latest_per_key(batch.select(*[f.name for f in self.schema.fields]), self.key, self.order)
+    def _write(self, rows: DataFrame, copy: int) -> None:
+        """Replace the partitions that ``rows`` belong to in one of the copies, with one file for each."""
         (
-            winners.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+            rows.withColumn(COPY, F.lit(copy))
+            .repartition(self.part)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by, BATCH_COL)
-            .parquet(self.log_path)
+            .partitionBy(COPY, self.part)
+            .parquet(self.path)
         )
 
-    def log(self) -> DataFrame:
-        """Every merged winner row, with its ``batch_id``; empty before the first merge."""
-        try:
-            return self.spark.read.schema(self._log_schema()).parquet(self.log_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return self.spark.createDataFrame([], self._log_schema())
+    def merge(self, batch: DataFrame) -> None:
+        """Merge a batch of rows. A merge that was stopped must be run again before the next one."""
+        new = self._with_part(batch).persist()
+        parts = new.select(self.part).distinct()
+        both = self._stored(parts).drop(COPY).unionByName(new)
+        self._write(latest_per_key(both, self.key, self.order), 1)
+        self._write(self._stored(parts).where(F.col(COPY) == 1), 2)
+        new.unpersist()
 
     def current(self, groups: DataFrame | None = None) -> DataFrame:
-        """The table as of the last merged batch, optionally only for some ``groups``.
-
-        ``groups`` holds values of the partition columns; the semi-join on
-        them lets Spark prune the log to those partitions.
-        """
-        log = self.log()
-        if groups is not None:
-            wanted = groups.select(*self.partition_by).distinct()
-            log = join_small_side(log, wanted, list(self.partition_by), "left_semi", salt_by=list(self.key))
-        return latest_per_key(log.select(*[f.name for f in self.schema.fields]), self.key, self.order)
+        """The table as of the last merged batch, optionally only the partitions whose column values ``groups`` holds."""
+        parts = None if groups is None else groups.select(self.part).distinct()
+        return latest_per_key(self._stored(parts).select(*[f.name for f in self.schema.fields]), self.key, self.order)

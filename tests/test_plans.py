@@ -21,7 +21,7 @@ def test_risk_report_writes_every_stage_and_reruns_cleanly(spark, sf001, scratch
     first = scenario_jobs.risk_report(spark, sf001, out)
     n = first.count()
     assert n > 0
-    for table in ("clean_history", "daily_changes", "factor_scores", "scaling", "loadings", "explained_variance",
+    for table in ("quotes", "clean_history", "daily_changes", "factor_scores", "scaling", "loadings", "explained_variance",
                   "shock_summary", "scenario_shifts", "base_curves", "priced_book", "scenario_pnl",
                   "position_checks/valid=true", "position_checks/valid=false"):
         assert os.path.isdir(os.path.join(out, table)), table

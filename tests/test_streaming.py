@@ -13,6 +13,7 @@ from curvewise.sources.tables import InputTables
 from curvewise.streaming import positions as position_streams
 from curvewise.streaming import quotes as quote_streams
 from curvewise.streaming.loads import LoadMerger
+from curvewise.streaming.store import LatestWinsStore
 
 
 def _same(a, b):
@@ -94,6 +95,34 @@ def test_load_merge_resumes_after_a_stop(spark, odd_dir, scratch_dir):
     assert again.merge(raw) == 0
 
 
+def test_store_stays_small_and_survives_a_stop_at_any_write(spark, scratch_dir, monkeypatch):
+    store = LatestWinsStore(spark, os.path.join(scratch_dir, "store"), ("id",), "at", schemas.schema_from_spec("id bigint, at int, value string"))
+    batch = lambda at, *ids: spark.createDataFrame([(i, at, f"{i} at {at}") for i in ids], store.schema)
+    values = lambda: {r["id"]: r["at"] for r in store.current().collect()}
+    files = lambda: sum(f.endswith(".parquet") for _, _, names in os.walk(store.path) for f in names)
+    for at in range(8):
+        store.merge(batch(at, 1, at + 2, 5_000_000))
+        store.merge(batch(at - 1, 1))  # older, so it changes nothing
+    want = {1: 7, 5_000_000: 7, **{at + 2: at for at in range(8)}}
+    assert values() == want and files() == 4
+    write = store._write
+    for stopped in (1, 2):
+        def stop(rows, copy):
+            if copy == stopped:
+                # As if Spark had deleted the old files of the partition and not yet moved the new ones in.
+                shutil.rmtree(os.path.join(store.path, f"copy={copy}", "id_range=0"))
+                raise RuntimeError("stopped")
+            write(rows, copy)
+        monkeypatch.setattr(store, "_write", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.merge(batch(10 + stopped, 3))
+        assert values() == (want if stopped == 1 else {**want, 3: 12})
+        monkeypatch.setattr(store, "_write", write)
+        store.merge(batch(10 + stopped, 3))
+        want[3] = 10 + stopped
+        assert values() == want and files() == 4
+
+
 def _load(tenor, value, day, hour=0):
     return ("Z", tenor, dt.date(2024, 1, 1), value, "f", dt.datetime(2024, 2, day, hour, tzinfo=dt.timezone.utc))
 
