@@ -1,8 +1,9 @@
 """The main text of web pages, by agreement among the pages of a host.
 
-Every page names the lowest container that holds all text of its article, as a path of tags and classes without
-numbers. The pages of a host vote on these paths. A page is read from the path with most votes that holds its whole
-article, so lists of links that belong to the articles of a host are read on all of its pages.
+Every page scores its containers by how well they frame its article, and names the best one as a path of tags and
+classes without numbers. The pages of a host vote on these paths, and each is read again from a path that won. So lists
+of links that belong to the articles of a host are read on all of its pages, and text that one page has beside the place
+of the host's articles is read on none.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from curvewise.llm.staging import measured
 MIN_VOTES = 0.1
 #: Share of a page's text, links left out, that counts as most of it.
 MOST = 0.7
+#: Characters of other text that a container may hold to have one more character of the article.
+MISSING = 9
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -199,8 +202,8 @@ def page_blocks(html: str) -> tuple[list[Block], list[Container]]:
     return [block for area, block in blocks if area in readable], containers
 
 
-def best_path(blocks: list[Block], containers: list[Container]) -> tuple[str, ...] | None:
-    """The lowest container that holds all text of the article; None for a page without text.
+def article_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of a page that are surely its article.
 
     If most of the text stands in <article> or <main>, that is the article, with the title if it stands outside.
     Else it is all text but links and copyright notices.
@@ -208,29 +211,61 @@ def best_path(blocks: list[Block], containers: list[Container]) -> tuple[str, ..
     prose = [b for b in blocks if not b.linked and not _NOTICE.match(b.text)] or blocks
     inside = [b for b in blocks if b.inside]
     if inside and sum(len(b.text) for b in prose if b.inside) >= MOST * sum(len(b.text) for b in prose):
-        prose = inside if any(b.title for b in inside) else [b for b in blocks if b.inside or b.title]
-    if not prose:
+        return inside if any(b.title for b in inside) else [b for b in blocks if b.inside or b.title]
+    return prose
+
+
+def container_scores(blocks: list[Block], containers: list[Container]) -> list[float]:
+    """How well each container frames the article: 1 if it holds all of it and nothing else, 0 if nothing of it.
+
+    A character of the article that is missing weighs as much as ``MISSING`` characters of other text.
+    """
+    held, other = [0] * len(containers), [0] * len(containers)
+    for b in blocks:
+        other[b.container] += len(b.text)
+    for b in article_blocks(blocks):
+        held[b.container] += len(b.text)
+        other[b.container] -= len(b.text)
+    for i in range(len(containers) - 1, 0, -1):  # containers come after the one around them
+        held[containers[i].around] += held[i]
+        other[containers[i].around] += other[i]
+    return [h and h / (h + MISSING * (held[0] - h) + o) for h, o in zip(held, other)]
+
+
+def best_path(blocks: list[Block], containers: list[Container]) -> tuple[str, ...] | None:
+    """The container with the highest score, the lowest of equals; None for a page without text."""
+    if not blocks:
         return None
-    # What holds the first and the last of some containers in page order holds all of them.
-    low, high = min(b.container for b in prose), max(b.container for b in prose)
-    while low != high:
-        if containers[low].depth > containers[high].depth:
-            low = containers[low].around
-        else:
-            high = containers[high].around
-    return path_of(containers, low)
+    scores = container_scores(blocks, containers)
+    return path_of(containers, max(range(len(containers)), key=lambda i: (scores[i], containers[i].depth)))
 
 
-def read_text(html: str, winners: list[str]) -> str:
-    """The text under the first winning path that holds the page's whole article, else under its own best one."""
-    blocks, containers = page_blocks(html)
-    own = best_path(blocks, containers) or ()
-    paths = [tuple(w.split(" > ")) if w else () for w in winners]
-    path = next((p for p in paths if own[: len(p)] == p), own)
+def under_path(blocks: list[Block], containers: list[Container], path: tuple[str, ...]) -> list[Block]:
+    """The blocks in containers at ``path`` or below."""
     on_path = [True]  # as deep as the path goes
     for around, depth, step in containers[1:]:
         on_path.append(on_path[around] and (depth > len(path) or step == path[depth - 1]))
-    return "\n".join(b.text for b in blocks if on_path[b.container] and containers[b.container].depth >= len(path))
+    return [b for b in blocks if on_path[b.container] and containers[b.container].depth >= len(path)]
+
+
+def read_text(html: str, winners: list[str]) -> str:
+    """The text under the path that the host's vote gives a page.
+
+    That is the first winning path around the page's own best one. If there is none, the page is unlike the others of
+    its host, and the first winning path with most of its article counts: what else it has stands where the host has no
+    articles. A page without such a path is read from its own best one.
+    """
+    blocks, containers = page_blocks(html)
+    own = best_path(blocks, containers)
+    if own is None:
+        return ""
+    paths = [tuple(w.split(" > ")) if w else () for w in winners]
+    path = next((p for p in paths if own[: len(p)] == p), None)
+    if path is None:
+        article = article_blocks(blocks)
+        enough = MOST * sum(len(b.text) for b in article)
+        path = next((p for p in paths if sum(len(b.text) for b in under_path(article, containers, p)) >= enough), own)
+    return "\n".join(b.text for b in under_path(blocks, containers, path))
 
 
 def url_host(url: str | Column) -> Column:
