@@ -50,18 +50,15 @@ def cleaning_audit(flags: DataFrame) -> DataFrame:
 def quote_quality_report(raw: DataFrame) -> DataFrame:
     """Repeats, corrections, missing values and load lag per raw series, off-grid included.
 
-    Two hash aggregates: per (curve, tenor, date) first, where a date is
-    ``corrected`` when its lines carry two or more distinct parsed values
-    (NULL counting as a value), then per series.
+    The feed is shuffled once, by (curve, tenor, date); equal lines are counted there, then dates, then series.
+    A date is ``corrected`` when its lines carry two or more distinct parsed values, NULL counting as a value.
     """
-    lines = raw.select(
-        "curve_id", "tenor", "obs_date", "loaded_at", "raw_value", "source_file",
-        parse_quote_value(F.col("raw_value")).alias("v"),
-    )
-    per_date = lines.groupBy("curve_id", "tenor", "obs_date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct("curve_id", "tenor", "obs_date", "raw_value", "source_file", "loaded_at")).alias("n_distinct"),
-        (F.count_distinct("v") + F.max(F.col("v").isNull().cast("int"))).alias("n_values"),
+    date = ["curve_id", "tenor", "obs_date"]
+    lines = raw.repartition(*date).groupBy(*date, "loaded_at", "raw_value", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    per_date = lines.withColumn("v", parse_quote_value(F.col("raw_value"))).groupBy(*date).agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        ((F.min("v") < F.max("v")) | F.count("v").between(1, F.count(F.lit(1)) - 1)).alias("corrected"),
         F.max_by(F.col("v").isNull(), "loaded_at").alias("latest_missing"),
         F.max(F.datediff(utc_date(F.col("loaded_at")), F.col("obs_date"))).alias("lag"),
     )
@@ -69,7 +66,7 @@ def quote_quality_report(raw: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_distinct").alias("n_distinct_rows"),
         F.count(F.lit(1)).alias("n_dates"),
-        F.count_if(F.col("n_values") >= 2).alias("n_corrected_dates"),
+        F.count_if("corrected").alias("n_corrected_dates"),
         F.count_if("latest_missing").alias("n_missing"),
         F.max("lag").cast("int").alias("max_lag_days"),
     )
