@@ -21,7 +21,7 @@ from curvewise.functions.parsing import is_junk
 from curvewise.grid import TENORS
 from curvewise.operators import curves
 from curvewise.sources.quotes import load_quotes
-from curvewise.sources.tables import check_schema
+from curvewise.streaming.files import parquet_stream
 from curvewise.streaming.store import LatestWinsStore, latest_per_key
 
 QUOTE_LINES = schemas.schema_from_spec("curve_id string, obs_date date, tenor string, raw_value string, loaded_at timestamp")
@@ -35,9 +35,7 @@ def quote_store(spark: SparkSession, root: str) -> LatestWinsStore:
 
 def quote_stream(spark: SparkSession, folder: str, file_glob: str = "rate_quotes.parquet") -> DataFrame:
     """The quote feed as a stream of Parquet files, schema checked against the declared one."""
-    sample = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
-    check_schema(sample, schemas.RATE_QUOTES, "rate_quotes")
-    return spark.readStream.schema(schemas.RATE_QUOTES).option("pathGlobFilter", file_glob).parquet(folder)
+    return parquet_stream(spark, folder, file_glob, schemas.RATE_QUOTES, "rate_quotes")
 
 
 def typed_quotes(store: LatestWinsStore, groups: DataFrame | None = None) -> DataFrame:
@@ -100,19 +98,20 @@ class CurveUpkeep:
         return f"{self.root}/base_curves"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = _grid_lines(batch).persist()
-        self.store.merge(parseable_winners(lines))
-        if self.clean or self.latest:
-            affected = lines.select("curve_id").distinct().persist()
-            quotes = typed_quotes(self.store, affected)
-            clean = curves.clean_wide(curves.align_tenors(quotes)).persist()
-            if self.clean:
-                _replace_curves(curves.clean_long(clean), affected, self.clean_path, "obs_date")
-            if self.latest:
-                _replace_curves(curves.base_curve_long(curves.latest_wide(clean)), affected, self.latest_path, "as_of")
-            clean.unpersist()
-            affected.unpersist()
-        lines.unpersist()
+        kept = [lines := _grid_lines(batch).persist()]
+        try:
+            self.store.merge(parseable_winners(lines))
+            if self.clean or self.latest:
+                kept.append(affected := lines.select("curve_id").distinct().persist())
+                quotes = typed_quotes(self.store, affected)
+                kept.append(clean := curves.clean_wide(curves.align_tenors(quotes)).persist())
+                if self.clean:
+                    _replace_curves(curves.clean_long(clean), affected, self.clean_path, "obs_date")
+                if self.latest:
+                    _replace_curves(curves.base_curve_long(curves.latest_wide(clean)), affected, self.latest_path, "as_of")
+        finally:
+            for df in reversed(kept):
+                df.unpersist()
 
     def clean_history(self) -> DataFrame:
         return read_curve_table(self.spark, self.clean_path, schemas.CLEAN_HISTORY, "obs_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvewise import schemas
 from curvewise.operators import curves
+from curvewise.plans import stream_jobs
 from curvewise.sources.positions import current_positions
 from curvewise.sources.quotes import load_quotes
 from curvewise.sources.tables import InputTables
@@ -146,3 +147,17 @@ def test_schema_mismatch_fails_before_streaming(spark, scratch_dir):
     spark.createDataFrame([("x", 1)], "curve_id string, tenor int").write.parquet(folder)
     with pytest.raises(ValueError):
         quote_streams.quote_stream(spark, folder, "*.parquet")
+
+
+@pytest.fixture()
+def folder_of_tables(spark, odd_dir, scratch_dir):
+    """Tables that are folders of several files, one beside the other."""
+    tables = InputTables(spark, odd_dir)
+    tables.rate_quotes().repartition(3).write.parquet(os.path.join(scratch_dir, "rate_quotes.parquet"))
+    tables.positions().repartition(3).write.parquet(os.path.join(scratch_dir, "positions.parquet"))
+    return scratch_dir
+
+
+def test_clean_curves_stream_from_a_table_of_several_files(spark, odd_dir, folder_of_tables):
+    want = curves.clean_long(curves.clean_wide(curves.align_raw_quotes(InputTables(spark, odd_dir).rate_quotes())))
+    assert _same(stream_jobs.stream_clean_curves(spark, folder_of_tables), want)
