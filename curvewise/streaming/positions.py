@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curvewise import schemas
-from curvewise.sources.tables import check_schema
+from curvewise.streaming.files import parquet_stream
 from curvewise.streaming.store import LatestWinsStore
 
 POSITION_KEY = ("position_id",)
@@ -18,9 +18,7 @@ def position_store(spark: SparkSession, root: str) -> LatestWinsStore:
 
 def position_stream(spark: SparkSession, folder: str, file_glob: str = "positions.parquet") -> DataFrame:
     """The position extract as a stream of Parquet files, schema checked."""
-    sample = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
-    check_schema(sample, schemas.POSITIONS, "positions")
-    return spark.readStream.schema(schemas.POSITIONS).option("pathGlobFilter", file_glob).parquet(folder)
+    return parquet_stream(spark, folder, file_glob, schemas.POSITIONS, "positions")
 
 
 class PositionUpkeep:

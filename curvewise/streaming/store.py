@@ -79,11 +79,13 @@ class LatestWinsStore:
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch of rows. A merge that was stopped must be run again before the next one."""
         new = self._with_part(batch).persist()
-        parts = new.select(self.part).distinct()
-        both = self._stored(parts).drop(COPY).unionByName(new)
-        self._write(latest_per_key(both, self.key, self.order), 1)
-        self._write(self._stored(parts).where(F.col(COPY) == 1), 2)
-        new.unpersist()
+        try:
+            parts = new.select(self.part).distinct()
+            both = self._stored(parts).drop(COPY).unionByName(new)
+            self._write(latest_per_key(both, self.key, self.order), 1)
+            self._write(self._stored(parts).where(F.col(COPY) == 1), 2)
+        finally:
+            new.unpersist()
 
     def current(self, groups: DataFrame | None = None) -> DataFrame:
         """The table as of the last merged batch, optionally only the partitions whose column values ``groups`` holds."""

@@ -161,3 +161,7 @@ def folder_of_tables(spark, odd_dir, scratch_dir):
 def test_clean_curves_stream_from_a_table_of_several_files(spark, odd_dir, folder_of_tables):
     want = curves.clean_long(curves.clean_wide(curves.align_raw_quotes(InputTables(spark, odd_dir).rate_quotes())))
     assert _same(stream_jobs.stream_clean_curves(spark, folder_of_tables), want)
+
+
+def test_positions_stream_from_a_table_of_several_files(spark, odd_dir, folder_of_tables):
+    assert _same(stream_jobs.stream_current_positions(spark, folder_of_tables), current_positions(InputTables(spark, odd_dir).positions()))
