@@ -170,3 +170,7 @@ def test_positions_stream_from_a_table_of_several_files(spark, odd_dir, folder_o
 def test_latest_curves_stream_from_a_table_of_several_files(spark, odd_dir, folder_of_tables):
     clean = curves.clean_wide(curves.align_raw_quotes(InputTables(spark, odd_dir).rate_quotes()))
     assert _same(stream_jobs.stream_latest_curve(spark, folder_of_tables), curves.base_curve_long(curves.latest_wide(clean)))
+
+
+def test_quotes_stream_from_a_table_of_several_files(spark, odd_dir, folder_of_tables):
+    assert _same(stream_jobs.stream_quote_ingest(spark, folder_of_tables), load_quotes(InputTables(spark, odd_dir).rate_quotes()))
