@@ -46,6 +46,13 @@ def test_quote_quality_matches_pandas(spark, odd):
     pd.testing.assert_frame_equal(got[want.columns].astype("int64"), want.astype("int64"))
 
 
+def test_quote_quality_bounds_the_lines_of_a_task(odd, monkeypatch):
+    monkeypatch.setattr(reports, "LINES_PER_TASK", 100)
+    raw = odd.rate_quotes()
+    plan = reports.quote_quality_report(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert f"], {-(-raw.count() // 100)}\n" in plan
+
+
 def test_profiles_add_up(spark, odd):
     raw = odd.rate_quotes()
     quotes = load_quotes(raw)
