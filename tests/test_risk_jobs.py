@@ -191,3 +191,12 @@ def test_shortfall_parts_add_up(spark):
             part = -sum(v for _, book, i, v in own if book == b and i in tail) / len(tail)
             want[desk, b] = (len(days), pytest.approx(-sum(days[i] for i in tail) / len(tail)), pytest.approx(part))
     assert {(r.desk, r.book_id): tuple(r)[2:] for r in got} == want and want["rates", 4][2] == 0
+
+
+def test_shortfall_parts_from_whole_histories(spark):
+    days = shift_pnl(spark, {(b, c): np.arange(60.0) * b - 7 * len(c) for b in (1, 2) for c in ("A", "BB")})
+    books = spark.createDataFrame([(1, "rates")], "book_id bigint, desk string")
+    whole = history.histories(days)
+    assert whole.count() == 4
+    got, want = (sorted(map(tuple, history.expected_shortfall_parts(x, books).collect()), key=str) for x in (whole, days))
+    assert got == want and len(got) == 2
