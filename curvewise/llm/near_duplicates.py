@@ -6,7 +6,7 @@ that matrix times its transpose. Three facts keep the product small:
 * equal sets are one row, however many documents share them;
 * of two rows that reach the threshold, each lacks at most ``apart`` columns of the other, a number that follows
   from its size. So among the rarest ``apart + m`` columns of either, ``m`` are the same. Rows that share fewer with
-  anyone need no product, and the others form blocks outside which no pair can reach the threshold;
+  every other need no product, and the others form blocks outside which no pair can reach the threshold;
 * within a block, pairs whose overlap stays below the bound that their two sizes set are discarded.
 
 Blocks are multiplied in tasks of bounded size; a block that is too large is cut into parts and every two
@@ -32,6 +32,8 @@ COUNTERS = 1 << 20
 CHUNK = 1 << 16
 #: Bits of the filter of shared columns: 16 MB, whatever the input. A fuller filter lets more columns through.
 FILTER_BITS = 1 << 27
+#: Sets that share a column of at most so many are counted pair by pair.
+FEW_SETS = 8
 #: Rows and set elements that one task multiplies.
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 1_000_000
@@ -69,9 +71,8 @@ def near_duplicate_texts(docs: DataFrame, width: int, percent: int) -> DataFrame
     rare = docs.select("text").mapInArrow(lambda batches: _rare_columns(batches, width, percent, order.value, bits.value), columns)
     met = stage(rare.join(shared, "column"), "met-columns")
     enough = met.groupBy("set_id", "band").agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select("set_id", "band")
-    met = stage(met.join(measured(enough, "candidates"), ["set_id", "band"], "left_semi").select("column", "set_id"), "candidate-columns")
-    first = met.groupBy("column").agg(F.min("set_id").alias("a"))
-    blocks = components(met.join(first, "column").select("a", F.col("set_id").alias("b")))
+    met = stage(met.join(measured(enough, "candidates"), ["set_id", "band"], "left_semi"), "candidate-columns")
+    blocks = components(_possible_links(met))
 
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles")).alias("one"))
     members = stage(blocks.join(sets, blocks.node == sets.set_id).select("set_id", "root", "one.*"), "blocks")
@@ -175,6 +176,31 @@ def _rare_columns(batches, width: int, percent: int, counts: np.ndarray, shared:
             yield pa.RecordBatch.from_arrays(arrays, names=["column", "set_id", "band", "least"])
 
 
+def _possible_links(met: DataFrame) -> DataFrame:
+    """(a, b) links of sets whose components hold every two sets that can reach the threshold.
+
+    ``met`` says which sets have which columns; two sets that link share ``least`` columns of a band. A long text
+    shares columns with many others by chance, but only a few with each, so the sets of a column that few have are
+    counted pair by pair. A column of many sets links them all, but those that share too few columns even with it.
+    """
+    sizes = met.groupBy("column").agg(F.count("*").alias("n"))
+    few = met.join(sizes.where(F.col("n").between(2, FEW_SETS)).select("column"), "column")
+    few = few.groupBy("column").agg(F.first("band").alias("band"), F.collect_list(F.struct("set_id", "least")).alias("sets"))
+    few = few.select("band", F.sort_array("sets").alias("sets")).select("band", "sets", F.posexplode("sets").alias("i", "one"))
+    few = few.select("band", "one", F.explode(F.slice("sets", F.col("i") + 2, F.lit(FEW_SETS))).alias("other")).where("one.set_id < other.set_id")
+    pairs = few.groupBy(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b"), "band").agg(
+        F.count("*").alias("n"), F.min(F.least("one.least", "other.least")).alias("least")
+    )
+    pairs = stage(pairs, "pairs")
+    many = stage(met.join(sizes.where(F.col("n") > FEW_SETS).select("column"), "column"), "common-columns")
+    most = many.groupBy("set_id", "band").agg(F.count("*").alias("n"), F.first("least").alias("least"))
+    best = pairs.select(F.col("a").alias("set_id"), "band", "n").union(pairs.select("b", "band", "n")).groupBy("set_id", "band").agg(F.max("n").alias("best"))
+    most = most.join(best, ["set_id", "band"], "left").where(F.col("n") + F.coalesce("best", F.lit(0)) >= F.col("least"))
+    many = many.join(measured(most.select("set_id", "band"), "common-sets"), ["set_id", "band"], "left_semi")
+    first = many.groupBy("column").agg(F.min("set_id").alias("a"))
+    return pairs.where("n >= least").select("a", "b").union(many.join(first, "column").select("a", F.col("set_id").alias("b")))
+
+
 def compare_blocks(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root, cut) links that span the groups found in each task; ``cut``: the block has several tasks."""
     sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))

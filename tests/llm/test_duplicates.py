@@ -61,6 +61,18 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, width, percent, block
     assert got == groups_by_brute_force(rows, width, percent)
 
 
+def test_long_texts_with_passages_of_many_others_are_not_compared(spark, monkeypatch):
+    """Every two texts share a passage, so each has many columns in common with others but few with each."""
+    compared = []
+    whole = near_duplicates.compare_blocks
+    monkeypatch.setattr(near_duplicates, "compare_blocks", lambda docs, members, *more: compared.append(members.count()) or whole(docs, members, *more))
+    passage = {pair: invented(i, 30) for i, pair in enumerate(itertools.combinations(range(11), 2))}
+    rows = [(i, " ".join(w for pair, words in passage.items() if i in pair for w in words)) for i in range(11)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(i, i) for i in range(11)]
+    assert compared == [0]
+
+
 def test_texts_that_share_an_id_are_kept_apart(spark):
     one, two, three = (" ".join(invented(i, 60)) for i in range(3))
     rows = [(1, one), (5, one + " end"), (5, two), (5, two), (5, three), (6, three + " end"), (5, three + " more"), (None, "x"), (7, "")]
