@@ -35,6 +35,11 @@ def test_scenario_fan_out_is_a_broadcast_join(spark, sf01):
     assert not any(e.startswith("curve_id") and "position_id" in e for e in exchanges)
 
 
+def test_positions_are_shuffled_once_on_their_way_to_scenarios(spark, sf01):
+    plan = _plan_of_rows(DeskStages.from_folder(spark, sf01).pnl).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(position_id", plan)) == 1
+
+
 def test_curve_windows_are_partitioned_by_curve(spark, sf01):
     s = DeskStages(spark, DeskStages.from_folder(spark, sf01).tables, cut_lineage=False)
     plan = _plan(s.std)
